@@ -392,3 +392,35 @@ def curate_secured_roll(spark: SparkSession, tables: str) -> DataFrame:
         characteristics=characteristics(spark, tables), sales=sale_table(spark, tables),
         rates=rate_rows(spark, tables, "sacramento"),
     )
+
+
+# --------------------------------------------------------------- streaming
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/checkpoint", f"{base}/table"
+
+
+def stream_best_sale_per_parcel(spark: SparkSession, tables: str) -> DataFrame:
+    """The transfer list streamed; each parcel's preferred sale kept current."""
+    from .sources.tables import table_path
+    from .streaming.jobs import best_sale_stream
+    return best_sale_stream(spark, table_path(tables, "transfer_list"), *_stream_folders(spark, "best-sale"))
+
+
+def stream_weekly_sales_volume(spark: SparkSession, tables: str) -> DataFrame:
+    from .sources.tables import table_path
+    from .streaming.jobs import weekly_sales_stream
+    return weekly_sales_stream(spark, table_path(tables, "transfer_list"), *_stream_folders(spark, "weekly-sales"))
+
+
+def stream_roll_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    from .sources.tables import table_path
+    from .streaming.jobs import roll_upsert_stream
+    return roll_upsert_stream(spark, table_path(tables, "secured_roll"), *_stream_folders(spark, "roll-upsert"))
+
+
+def stream_validation_counts(spark: SparkSession, tables: str) -> DataFrame:
+    from .sources.tables import table_path
+    from .streaming.jobs import validation_count_stream
+    return validation_count_stream(spark, table_path(tables, "secured_roll"), *_stream_folders(spark, "validation-counts"))

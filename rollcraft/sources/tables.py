@@ -61,3 +61,9 @@ def data_columns(df: DataFrame) -> list[str]:
 def carry_order(df: DataFrame) -> list[str]:
     """The delivery-order columns present in `df`, to pass through a select."""
     return [c for c in ORDER_COLS if c in df.columns]
+
+
+def with_given_order(df: DataFrame, position: str, source: str = "") -> DataFrame:
+    """Attach delivery order to an in-memory frame from its own position column."""
+    return df.select(*[c for c in df.columns if c != position],
+                     F.lit(source).alias(ORDER_FILE), F.col(position).cast("long").alias(ORDER_ROW))

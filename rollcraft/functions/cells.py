@@ -20,6 +20,10 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same characters as a regex class body, so patterns need no Unicode flag
+# (which slows every character test).
+WHITESPACE_CLASS = "\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+
 # Cell values that mean "no value" in spreadsheet and pandas exports.
 NULL_WORDS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 
@@ -53,37 +57,51 @@ def blank(c: Column | str) -> Column:
     return F.when(~F.lower(t).isin(*BLANK_WORDS), t)
 
 
-def integer(c: Column | str) -> Column:
-    """INTEGER: TEXT without commas, a signed decimal rounded half to even."""
-    s = F.regexp_replace(text(c), ",", "")
+def integer_of(t: Column) -> Column:
+    """INTEGER of a column already cleaned by TEXT."""
+    s = F.regexp_replace(t, ",", "")
     return F.when(
         s.rlike(_INTEGER_TEXT),
         F.bround(s.try_cast("decimal(38,18)"), 0).try_cast("long"),
     )
 
 
+def integer(c: Column | str) -> Column:
+    """INTEGER: TEXT without commas, a signed decimal rounded half to even."""
+    return integer_of(text(c))
+
+
 def decimal_value(c: Column | str) -> Column:
     """TEXT without commas as an exact decimal, for sums that round afterwards."""
     s = F.regexp_replace(text(c), ",", "")
     return F.when(s.rlike(_INTEGER_TEXT), s.try_cast("decimal(38,18)"))
 
 
+def real_of(t: Column) -> Column:
+    """REAL of a column already cleaned by TEXT."""
+    s = F.regexp_replace(t, ",", "")
+    return F.when(s.rlike(_REAL_TEXT), s.try_cast("double"))
+
+
 def real(c: Column | str) -> Column:
     """REAL: TEXT without commas, a decimal number as a double."""
-    s = F.regexp_replace(text(c), ",", "")
-    return F.when(s.rlike(_REAL_TEXT), s.try_cast("double"))
+    return real_of(text(c))
 
 
-def date_value(c: Column | str) -> Column:
-    """DATE: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, yyyyMMdd or M/d/yyyy; time dropped."""
-    s = text(c)
+def date_of(t: Column) -> Column:
+    """DATE of a column already cleaned by TEXT."""
     return F.coalesce(
-        F.try_to_date(s, _DATE_FORMATS[0]),
-        F.to_date(F.try_to_timestamp(s, F.lit(_DATETIME_FORMAT))),
-        *[F.try_to_date(s, fmt) for fmt in _DATE_FORMATS[1:]],
+        F.try_to_date(t, _DATE_FORMATS[0]),
+        F.to_date(F.try_to_timestamp(t, F.lit(_DATETIME_FORMAT))),
+        *[F.try_to_date(t, fmt) for fmt in _DATE_FORMATS[1:]],
     )
 
 
+def date_value(c: Column | str) -> Column:
+    """DATE: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, yyyyMMdd or M/d/yyyy; time dropped."""
+    return date_of(text(c))
+
+
 def timestamp_value(c: Column | str) -> Column:
     """The DATE formats, keeping the time of day when one is given."""
     s = text(c)
@@ -105,26 +123,35 @@ def yymmdd_date(c: Column | str) -> Column:
     )
 
 
+def title_of(t: Column) -> Column:
+    """Title case of a column already cleaned by TEXT (see title_case)."""
+    # initcap capitalizes only after a space, so a space is put after every
+    # non-letter, initcap runs, and exactly those spaces are taken out again.
+    spaced = F.regexp_replace(t, r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+
+
 def title_case(c: Column | str) -> Column:
     """TEXT, then every run of letters starts upper-case and continues lower-case.
 
-    Matches Python's str.title(): O'Brien, Smith-Jones, 42Nd.  Spark's initcap
-    only capitalizes after spaces, so the runs are rebuilt explicitly.
+    Matches Python's str.title(): O'Brien, Smith-Jones, 42Nd.
     """
-    runs = F.regexp_extract_all(text(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cap = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.when(text(c).isNotNull(), F.array_join(cap, ""))
+    return title_of(text(c))
+
+
+def whole_number_of(b: Column) -> Column:
+    """Whole-number text of a column already cleaned by BLANK (221.0 -> 221)."""
+    return F.when(b.rlike(r"^[+-]?[0-9]+\.0+$"), F.regexp_replace(b, r"\.0+$", "")).otherwise(b)
 
 
 def whole_number_text(c: Column | str) -> Column:
     """BLANK, and a whole number written with a zero fraction loses it (221.0 -> 221)."""
-    b = blank(c)
-    return F.when(b.rlike(r"^[+-]?[0-9]+\.0+$"), F.regexp_replace(b, r"\.0+$", "")).otherwise(b)
+    return whole_number_of(blank(c))
 
 
 def collapse_spaces(c: Column | str) -> Column:
     """Runs of whitespace become one space; ends are stripped; empty is null."""
-    s = strip(F.regexp_replace(_col(c), r"(?U)\s+", " "))
+    s = strip(F.regexp_replace(_col(c), f"[{WHITESPACE_CLASS}]+", " "))
     return F.when(s != "", s)
 
 

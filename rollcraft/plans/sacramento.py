@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as c
-from ..functions.addresses import standard_address
+from ..functions.addresses import assemble_address, map_street_tokens, street_text
 from ..functions.codes import land_use_description, route_sacramento, unit_count
 from ..functions.keys import SECURED_APN_WIDTHS, UNSECURED_APN_WIDTHS, match_key, parcel_id
 from ..operators.contracts import drop_unnamed, require_columns, require_exact, trim_headers
@@ -121,47 +121,50 @@ def secured_parcel_ids(mapb: Column, pg: Column, pcl: Column, psub: Column) -> t
 
 def clean_secured_roll(raw: DataFrame, roll_year: int = 2026) -> DataFrame:
     """Raw 30-column secured roll -> typed 40-column roll, one row per raw row."""
-    df = require_exact(trim_headers(raw), SECURED_COLUMNS, "secured roll")
+    checked = require_exact(trim_headers(raw), SECURED_COLUMNS, "secured roll")
+    # Clean every cell once by the TEXT rule; the typed projection then reads
+    # the clean cells by name, which keeps the generated code compact.
+    df = checked.select(*[c.text(F.col(x)).alias(x) for x in SECURED_COLUMNS], *carry_order(checked))
+    df = df.select("*", street_text(F.col("SITUS_NUMBER"), F.col("SITUS_STREET")).alias("_street"))
     r = F.col
-    apn = parcel_id([c.text(r(p)) for p in ("MAPB", "PG", "PCL", "PSUB")], SECURED_APN_WIDTHS)
-    land, im, fx, pp = (c.integer(r(x)) for x in ("LAND", "IM", "FIXTURE", "PP"))
-    # Name the shared subexpressions once so the wide projection stays compact.
+    apn = parcel_id([r(p) for p in ("MAPB", "PG", "PCL", "PSUB")], SECURED_APN_WIDTHS)
+    land, im, fx, pp = (c.integer_of(r(x)) for x in ("LAND", "IM", "FIXTURE", "PP"))
     typed = df.select(
         *carry_order(df),
         _a(F.lit(COUNTY), "county"),
         _a(F.lit(roll_year).cast("long"), "roll_year"),
         _a(F.lit("secured"), "roll_type"),
         _a(apn, "apn"),
-        _a(c.text(r("MAPB")), "mapb"), _a(c.text(r("PG")), "pg"),
-        _a(c.text(r("PCL")), "pcl"), _a(c.text(r("PSUB")), "psub"),
-        _a(standard_address(r("SITUS_NUMBER"), r("SITUS_STREET"), r("SITUS_CITY"), "CA", r("SITUS_ZIP")), "address"),
-        _a(c.text(r("SITUS_NUMBER")), "situs_number"),
-        _a(c.title_case(r("SITUS_STREET")), "situs_street"),
-        _a(c.title_case(r("SITUS_CITY")), "situs_city"),
-        _a(c.text(r("SITUS_ZIP")), "situs_zip"),
+        _a(r("MAPB"), "mapb"), _a(r("PG"), "pg"),
+        _a(r("PCL"), "pcl"), _a(r("PSUB"), "psub"),
+        _a(assemble_address(map_street_tokens(r("_street")), r("SITUS_CITY"), "CA", r("SITUS_ZIP")), "address"),
+        _a(r("SITUS_NUMBER"), "situs_number"),
+        _a(c.title_of(r("SITUS_STREET")), "situs_street"),
+        _a(c.title_of(r("SITUS_CITY")), "situs_city"),
+        _a(r("SITUS_ZIP"), "situs_zip"),
         _a(land, "land_value"), _a(im, "improvement_value"),
         _a(fx, "fixture_value"), _a(pp, "personal_property_value"),
-        _a(c.date_value(r("VALUE_DT")), "value_date"),
-        _a(c.integer(r("HO_EX")), "homeowner_exemption"),
-        _a(c.integer(r("EX")), "other_exemption"),
-        _a(c.text(r("TAX_RATE_AREA")), "tax_rate_area"),
-        _a(c.text(r("ZONING")), "zoning"),
-        _a(c.text(r("LAND_USE_CODE")), "land_use_code"),
+        _a(c.date_of(r("VALUE_DT")), "value_date"),
+        _a(c.integer_of(r("HO_EX")), "homeowner_exemption"),
+        _a(c.integer_of(r("EX")), "other_exemption"),
+        _a(r("TAX_RATE_AREA"), "tax_rate_area"),
+        _a(r("ZONING"), "zoning"),
+        _a(r("LAND_USE_CODE"), "land_use_code"),
         _a(land_use_description(r("LAND_USE_CODE")), "land_use_desc"),
         _a(route_sacramento(r("LAND_USE_CODE")), "valuation_approach"),
         _a(unit_count(r("LAND_USE_CODE")), "units"),
-        _a(c.text(r("NGH")), "neighborhood"),
-        _a(c.title_case(r("OWNER")), "owner_name"),
-        _a(c.text(r("OWNER_CODE")), "owner_code"),
-        _a(c.title_case(r("CARE_OF")), "care_of"),
-        _a(c.title_case(r("MAIL_ADDRESS")), "mail_address"),
-        _a(c.title_case(r("MAIL_CITY")), "mail_city"),
-        _a(c.text(r("MAIL_STATE")), "mail_state"),
-        _a(c.text(r("MAIL_ZIP")), "mail_zip"),
-        _a(c.date_value(r("RECORDING_DATE")), "last_ownership_transfer_date"),
-        _a(c.text(r("RECORDING_PAGE")), "recording_page"),
-        _a(c.text(r("DEED_TYPE")), "deed_type"),
-        _a(c.text(r("ACTION_CODE")), "action_code"),
+        _a(r("NGH"), "neighborhood"),
+        _a(c.title_of(r("OWNER")), "owner_name"),
+        _a(r("OWNER_CODE"), "owner_code"),
+        _a(c.title_of(r("CARE_OF")), "care_of"),
+        _a(c.title_of(r("MAIL_ADDRESS")), "mail_address"),
+        _a(c.title_of(r("MAIL_CITY")), "mail_city"),
+        _a(r("MAIL_STATE"), "mail_state"),
+        _a(r("MAIL_ZIP"), "mail_zip"),
+        _a(c.date_of(r("RECORDING_DATE")), "last_ownership_transfer_date"),
+        _a(r("RECORDING_PAGE"), "recording_page"),
+        _a(r("DEED_TYPE"), "deed_type"),
+        _a(r("ACTION_CODE"), "action_code"),
     )
     out = typed.select(
         "*",
@@ -173,9 +176,15 @@ def clean_secured_roll(raw: DataFrame, roll_year: int = 2026) -> DataFrame:
 
 def clean_unsecured_roll(raw: DataFrame, roll_year: int = 2026) -> DataFrame:
     """Raw unsecured roll (45 named columns) -> typed 40-column roll of accounts."""
-    df = require_exact(drop_unnamed(trim_headers(raw)), UNSECURED_COLUMNS, "unsecured roll")
+    checked = require_exact(drop_unnamed(trim_headers(raw)), UNSECURED_COLUMNS, "unsecured roll")
+    # Every cell cleaned once by the BLANK rule, then typed by name.
+    df = checked.select(*[c.blank(F.col(x)).alias(x) for x in UNSECURED_COLUMNS], *carry_order(checked))
+    street_parts = F.concat_ws(" ", *[F.col(x) for x in ("SITUS_PRE_DIR", "SITUS_STREET", "SITUS_SUFFIX", "SITUS_POST_DIR")])
+    df = df.select("*", street_text(c.whole_number_of(F.col("SITUS_ST_NUMB")), street_parts).alias("_street"))
     r = F.col
-    b = c.blank
+
+    def b(x: Column) -> Column:
+        return x
     money = {
         "land_value": "LAND_VALUE", "improvement_value": "IMP_VALUE", "fixture_value": "FIXT_VALUE",
         "personal_property_value": "PPROP_VALUE", "boat_value": "BOAT_VALUE", "aircraft_value": "ACFT_VALUE",
@@ -193,23 +202,23 @@ def clean_unsecured_roll(raw: DataFrame, roll_year: int = 2026) -> DataFrame:
     unit = F.concat_ws(" ", b(r("SITUS_UNIT_IND")), b(r("SITUS_UNIT_NUMB")))
     mail = F.concat_ws(" ", *[b(r(x)) for x in (
         "MAIL_ST_NUMB", "MAIL_PRE_DIR", "MAIL_STREET", "MAIL_POST_DIR", "MAIL_SUFFIX", "MAIL_UNIT_IND", "MAIL_UNIT_NUMB")])
-    number = c.whole_number_text(r("SITUS_ST_NUMB"))
+    number = c.whole_number_of(r("SITUS_ST_NUMB"))
     apn = parcel_id([b(r(p)) for p in ("MAPB", "PG", "PCL", "PSUB", "PARSU")], UNSECURED_APN_WIDTHS)
     typed = df.select(
         *carry_order(df),
-        *[_a(c.integer(r(src)), name) for name, src in money.items()],
+        *[_a(c.integer_of(r(src)), name) for name, src in money.items()],
         *[_a(b(r(src)), name) for name, src in texts.items()],
-        _a(c.whole_number_text(r("CLASS_CODE")), "class_code"),
+        _a(c.whole_number_of(r("CLASS_CODE")), "class_code"),
         _a(number, "situs_number"),
         _a(F.lit(COUNTY), "county"),
         _a(F.lit("unsecured"), "roll_type"),
         _a(F.lit(roll_year).cast("long"), "roll_year"),
         _a(F.lit(roll_year).cast("long"), "assessment_year"),
         _a(apn, "apn"),
-        _a(c.title_case(street), "situs_street"),
+        _a(c.title_of(street), "situs_street"),
         _a(F.when(unit != "", unit), "situs_unit"),
-        _a(standard_address(number, street, b(r("SITUS_CITY")), b(r("SITUS_STATE")), b(r("SITUS_ZIP"))), "address"),
-        _a(c.title_case(F.when(mail != "", mail)), "mail_address"),
+        _a(assemble_address(map_street_tokens(r("_street")), r("SITUS_CITY"), r("SITUS_STATE"), r("SITUS_ZIP")), "address"),
+        _a(c.title_of(F.when(mail != "", mail)), "mail_address"),
     )
     out = typed.select(
         "*",

@@ -33,6 +33,19 @@ def with_delivery_order(df: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A delivery stored as one Parquet row group is a single scan task, and the
+    cleaning rules are CPU-bound, so such small inputs are redistributed once.
+    Large deliveries already split into many partitions and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a raw Parquet delivery (file or folder) with its delivery order.
 
@@ -41,7 +54,7 @@ def read_raw(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
     df = spark.read.parquet(path)
     if columns is not None:
         df = df.select(*columns)
-    return with_delivery_order(df)
+    return spread(with_delivery_order(df))
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -32,7 +32,6 @@ BLANK_WORDS = ("nan", "none", "<na>", "nat")
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 _REAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE_FORMATS = ("yyyy-MM-dd", "yyyyMMdd", "M/d/yyyy")
 _DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -88,13 +87,22 @@ def real(c: Column | str) -> Column:
     return real_of(text(c))
 
 
+# Each accepted date layout with the pattern that recognizes it, so a parse is
+# only attempted on text of the right shape (a failed parse is costly).
+_DATE_SHAPES = (
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    (r"^[0-9]{8}$", "yyyyMMdd"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+)
+_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
 def date_of(t: Column) -> Column:
     """DATE of a column already cleaned by TEXT."""
-    return F.coalesce(
-        F.try_to_date(t, _DATE_FORMATS[0]),
-        F.to_date(F.try_to_timestamp(t, F.lit(_DATETIME_FORMAT))),
-        *[F.try_to_date(t, fmt) for fmt in _DATE_FORMATS[1:]],
-    )
+    out = F.when(t.rlike(_DATETIME_SHAPE), F.to_date(F.try_to_timestamp(t, F.lit(_DATETIME_FORMAT))))
+    for shape, fmt in _DATE_SHAPES:
+        out = out.when(t.rlike(shape), F.try_to_date(t, fmt))
+    return out
 
 
 def date_value(c: Column | str) -> Column:
@@ -104,11 +112,11 @@ def date_value(c: Column | str) -> Column:
 
 def timestamp_value(c: Column | str) -> Column:
     """The DATE formats, keeping the time of day when one is given."""
-    s = text(c)
-    return F.coalesce(
-        F.try_to_timestamp(s, F.lit(_DATETIME_FORMAT)),
-        *[F.try_to_timestamp(s, F.lit(fmt)) for fmt in _DATE_FORMATS],
-    )
+    t = text(c)
+    out = F.when(t.rlike(_DATETIME_SHAPE), F.try_to_timestamp(t, F.lit(_DATETIME_FORMAT)))
+    for shape, fmt in _DATE_SHAPES:
+        out = out.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(fmt)))
+    return out
 
 
 def yymmdd_date(c: Column | str) -> Column:

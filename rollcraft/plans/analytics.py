@@ -81,8 +81,8 @@ def sales_ratio_study(with_sales: DataFrame) -> DataFrame:
     return j.groupBy("neighborhood").agg(
         F.count("*").alias("sales"),
         F.first("median_ratio").alias("median_ratio"),
-        (100 * F.avg(F.abs(F.col("ratio") - F.col("median_ratio"))) / F.first("median_ratio")).alias("cod"),
-        (F.avg("ratio") / (F.sum("total_assessed_value") / F.sum("last_sale_price"))).alias("prd"),
+        F.try_divide(100 * F.avg(F.abs(F.col("ratio") - F.col("median_ratio"))), F.first("median_ratio")).alias("cod"),
+        F.try_divide(F.avg("ratio"), F.try_divide(F.sum("total_assessed_value"), F.sum("last_sale_price"))).alias("prd"),
     )
 
 

@@ -21,7 +21,7 @@ from .functions.codes import land_use_description, route_sacramento, unit_count
 from .functions.keys import match_key, SECURED_APN_WIDTHS, parcel_id
 from .plans import analytics, curate, enrich, links, models, placer, proximity, quality, sacramento, sales
 from .plans import rates as rate_plans
-from .session import scratch_path
+from .session import materialize, scratch_path
 from .sources.tables import data_columns, raw_table
 
 log = logging.getLogger(__name__)
@@ -205,7 +205,7 @@ def reconcile_levies(spark: SparkSession, tables: str, county: str = "sacramento
 
 
 def enrichment_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    roll = secured(spark, tables)
+    roll = materialize(secured(spark, tables).select("apn_normalized", "tax_rate_area"))
     sales_ = sale_table(spark, tables)
     rates_ = rate_rows(spark, tables, "sacramento")
     return quality.enrichment_coverage(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.cells import collapse_spaces, upper_key
 from ..operators.ordering import first_per_key
 from ..operators.ranks import GROUP_SIZE, RANK, group_medians, rank_within_groups
+from ..session import materialize
 from ..sources.tables import carry_order
 
 
@@ -76,6 +77,7 @@ def sales_ratio_study(with_sales: DataFrame) -> DataFrame:
         (F.col("is_group_sale") == F.lit(False)) & (F.col("last_sale_price") > 0) & F.col("total_assessed_value").isNotNull()
     ).select("neighborhood", "total_assessed_value", "last_sale_price",
              (F.col("total_assessed_value") / F.col("last_sale_price")).alias("ratio"))
+    rows = materialize(rows)
     med = group_medians(rows, ["neighborhood"], "ratio", "median_ratio").drop("_n")
     j = _join_null_safe(rows, med, ["neighborhood"])
     return j.groupBy("neighborhood").agg(
@@ -91,6 +93,7 @@ def price_per_sqft_by_neighborhood(with_sales_and_buildings: DataFrame) -> DataF
     rows = with_sales_and_buildings.filter(
         (F.col("is_group_sale") == F.lit(False)) & (F.col("last_sale_price") > 0) & (F.col("living_area_sqft") > 0)
     ).select("neighborhood", (F.col("last_sale_price") / F.col("living_area_sqft")).alias("ppsf"))
+    rows = materialize(rows)
     med = group_medians(rows, ["neighborhood"], "ppsf", "median_ppsf").drop("_n")
     agg = rows.groupBy("neighborhood").agg(F.count("*").alias("sales"), F.min("ppsf").alias("min_ppsf"), F.max("ppsf").alias("max_ppsf"))
     j = _join_null_safe(agg, med, ["neighborhood"])
@@ -103,8 +106,8 @@ def owner_key() -> Column:
 
 def owner_totals(roll: DataFrame) -> DataFrame:
     """Per owner key: distinct parcels, their value (each parcel's first row) and rate areas."""
-    owned = roll.filter(F.col("owner_name").isNotNull()).select(
-        owner_key().alias("owner_key"), "apn_normalized", "total_assessed_value", "tax_rate_area", *carry_order(roll))
+    owned = materialize(roll.filter(F.col("owner_name").isNotNull()).select(
+        owner_key().alias("owner_key"), "apn_normalized", "total_assessed_value", "tax_rate_area", *carry_order(roll)))
     firsts = first_per_key(owned.filter(F.col("apn_normalized").isNotNull()).drop("tax_rate_area"), ["owner_key", "apn_normalized"])
     values = firsts.groupBy("owner_key").agg(
         F.count("*").alias("parcels"), F.sum("total_assessed_value").alias("total_assessed_value"))
@@ -182,8 +185,9 @@ def value_outliers_by_neighborhood(roll: DataFrame, min_parcels: int = 10, thres
         .select("apn_normalized", "neighborhood", "total_assessed_value", *carry_order(roll)),
         "apn_normalized",
     ).select("apn_normalized", "neighborhood", "total_assessed_value", F.ln("total_assessed_value").alias("x"))
+    parcels = materialize(parcels)
     med = group_medians(parcels, ["neighborhood"], "x", "med").filter(F.col("_n") >= min_parcels).drop("_n")
-    dev = _join_null_safe(parcels, med, ["neighborhood"]).withColumn("dev", F.abs(F.col("x") - F.col("med")))
+    dev = materialize(_join_null_safe(parcels, med, ["neighborhood"]).withColumn("dev", F.abs(F.col("x") - F.col("med"))))
     mad = group_medians(dev, ["neighborhood"], "dev", "mad").drop("_n")
     j = _join_null_safe(dev, mad, ["neighborhood"])
     z = F.when(F.col("mad") != 0, (F.col("x") - F.col("med")) / (F.lit(1.4826) * F.col("mad")))

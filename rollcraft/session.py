@@ -65,3 +65,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint folder for one run's files."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write `df` once to the checkpoint folder and read it from there.
+
+    Used where a costly intermediate feeds several branches of a plan: each
+    branch reads the written rows instead of recomputing them, and the lineage
+    is cut, so a lost executor does not trigger recomputation from the source.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -46,7 +46,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_raw(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+# Fixed code tables: small whatever the scale, never worth redistributing.
+CODE_TABLES = ("code_lists", "rate_areas")
+
+
+def read_raw(spark: SparkSession, path: str, columns: Sequence[str] | None = None, spread_scan: bool = True) -> DataFrame:
     """Read a raw Parquet delivery (file or folder) with its delivery order.
 
     `columns` projects the scan, so only those columns are read from storage.
@@ -54,7 +58,8 @@ def read_raw(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
     df = spark.read.parquet(path)
     if columns is not None:
         df = df.select(*columns)
-    return spread(with_delivery_order(df))
+    df = with_delivery_order(df)
+    return spread(df) if spread_scan else df
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,7 +68,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def raw_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """A delivered table `<tables_dir>/<name>.parquet` with delivery order."""
-    return read_raw(spark, table_path(tables_dir, name), columns)
+    return read_raw(spark, table_path(tables_dir, name), columns, spread_scan=name not in CODE_TABLES)
 
 
 def data_columns(df: DataFrame) -> list[str]:

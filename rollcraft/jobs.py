@@ -15,14 +15,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions import cells
 from .functions.addresses import standard_address
 from .functions.cells import text
 from .functions.codes import land_use_description, route_sacramento, unit_count
-from .functions.keys import match_key, SECURED_APN_WIDTHS, parcel_id
-from .plans import analytics, curate, enrich, links, models, placer, proximity, quality, sacramento, sales
+from .functions.keys import SECURED_APN_WIDTHS, match_key, parcel_id
+from .plans import analytics, curate, enrich, links, lookup, models, placer, proximity, quality, sacramento, sales
 from .plans import rates as rate_plans
 from .session import materialize, scratch_path
-from .sources.tables import data_columns, raw_table
+from .sources.tables import data_columns, raw_table, table_path
+from .streaming.jobs import best_sale_stream, roll_upsert_stream, validation_count_stream, weekly_sales_stream
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +76,7 @@ def _public(df: DataFrame) -> DataFrame:
 
 def type_raw_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Secured-roll cells typed by the shared TEXT, INTEGER and DATE rules."""
-    from .functions import cells as c
+    c = cells
     raw = raw_table(spark, tables, "secured_roll")
     return raw.select(
         c.integer("LAND").alias("land_value"), c.integer("IM").alias("improvement_value"),
@@ -305,8 +307,7 @@ def parcel_density_grid(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unsecured_at_secured_address(spark: SparkSession, tables: str) -> DataFrame:
-    from .plans.lookup import unsecured_at_secured_address as match
-    return match(unsecured(spark, tables), standardize_situs_addresses(spark, tables))
+    return lookup.unsecured_at_secured_address(unsecured(spark, tables), standardize_situs_addresses(spark, tables))
 
 
 def frequent_grantees(spark: SparkSession, tables: str) -> DataFrame:
@@ -403,24 +404,16 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def stream_best_sale_per_parcel(spark: SparkSession, tables: str) -> DataFrame:
     """The transfer list streamed; each parcel's preferred sale kept current."""
-    from .sources.tables import table_path
-    from .streaming.jobs import best_sale_stream
     return best_sale_stream(spark, table_path(tables, "transfer_list"), *_stream_folders(spark, "best-sale"))
 
 
 def stream_weekly_sales_volume(spark: SparkSession, tables: str) -> DataFrame:
-    from .sources.tables import table_path
-    from .streaming.jobs import weekly_sales_stream
     return weekly_sales_stream(spark, table_path(tables, "transfer_list"), *_stream_folders(spark, "weekly-sales"))
 
 
 def stream_roll_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    from .sources.tables import table_path
-    from .streaming.jobs import roll_upsert_stream
     return roll_upsert_stream(spark, table_path(tables, "secured_roll"), *_stream_folders(spark, "roll-upsert"))
 
 
 def stream_validation_counts(spark: SparkSession, tables: str) -> DataFrame:
-    from .sources.tables import table_path
-    from .streaming.jobs import validation_count_stream
     return validation_count_stream(spark, table_path(tables, "secured_roll"), *_stream_folders(spark, "validation-counts"))

@@ -81,6 +81,8 @@ def test_nearest_neighbours_exact(spark):
     # A dense clump and a far outlier.
     pts.update({f"q{i:03d}": (-121.25 + rnd.random() * 1e-4, 38.55 + rnd.random() * 1e-4) for i in range(40)})
     pts["far"] = (-119.0, 37.0)
+    # Many parcels on one coordinate (a condominium block).
+    pts.update({f"c{i:03d}": (-121.22, 38.52) for i in range(60)})
     subjects = spark.createDataFrame([(k, x, y) for k, (x, y) in pts.items()], "subject_id string, longitude double, latitude double")
     cands = spark.createDataFrame([(k, x, y, i) for i, (k, (x, y)) in enumerate(pts.items()) if i % 2 == 0],
                                   "cand_id string, longitude double, latitude double, payload int")

@@ -25,10 +25,10 @@ def _canon(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request, data_dir):
     con = duckdb.connect()
-    folder = os.path.join(data_dir, "sf0.01")
+    folder = os.path.join(data_dir, request.param)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     yield con, folder

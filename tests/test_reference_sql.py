@@ -10,7 +10,7 @@ import pytest
 from rollcraft import jobs
 from rollcraft.plans.reference_sql import REFERENCE_SQL
 
-TABLES = ("secured_roll", "unsecured_roll", "transfer_list", "characteristics_roll", "parcel_shapes", "asmt_master", "certified_values", "rate_areas")
+TABLES = ("secured_roll", "unsecured_roll", "transfer_list", "characteristics_roll", "parcel_shapes", "asmt_master", "certified_values", "rate_areas", "code_lists", "prop_chars")
 
 
 def _norm(v):

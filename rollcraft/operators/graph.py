@@ -1,12 +1,11 @@
-"""Connected components of a node-group membership graph.
-
-Nodes that share a group are linked.  Instead of emitting every pair of a
-group's members (quadratic in a large group), the graph stays bipartite:
-each round, a group takes the smallest label of its members and each node
-the smallest label of its groups.  Both steps are `min` aggregations, which
-combine map-side, so one very large group costs no more than a small one.
-Labels converge to the smallest node of each component; lineage is cut with
-a reliable checkpoint every round.
+"""Connected components of links between nodes, and of nodes that share groups.
+
+Links are rewired until every node points straight at the smallest node of its
+component.  One half of a step hangs the larger neighbours of each node on its
+smallest neighbour, the other half does so with the node itself and its smaller
+neighbours.  Paths shrink geometrically, so a chain of n links takes about log(n)
+steps.  Members of a group are linked to the group's smallest member only, never
+pair by pair.
 """
 
 from __future__ import annotations
@@ -16,7 +15,36 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
-MAX_ROUNDS = 200
+
+def _larger_on_smallest(links: DataFrame) -> DataFrame:
+    """Hang every larger neighbour of a node on the smallest node among the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a != b")
+
+
+def _self_on_smallest(links: DataFrame) -> DataFrame:
+    """Hang a node and its smaller neighbours on the smallest of them; `links` point at smaller nodes."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    return links.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a != b").unionByName(least.select("a", F.col("least").alias("b")))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node that has a link to another in `links` (a, b).
+
+    `component` is the smallest node that can be reached.  Nulls and links of a
+    node to itself are ignored.
+    """
+    checkpoint_dir(links.sparkSession)
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct().checkpoint()
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        links = _self_on_smallest(_larger_on_smallest(links).distinct()).distinct().checkpoint()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
 def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
@@ -26,29 +54,7 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     Spark's ordering of the node column (binary order for strings).
     """
     checkpoint_dir(memberships.sparkSession)
-    edges = (
-        memberships.select(F.col(node).alias("node"), F.col(group).alias("grp"))
-        .filter(F.col("node").isNotNull() & F.col("grp").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    # Start from each group's smallest member, which already merges every group.
-    labels = edges.groupBy("grp").agg(F.min("node").alias("glabel"))
-    node_labels = (
-        edges.join(labels, "grp").groupBy("node").agg(F.min("glabel").alias("label")).checkpoint(eager=True)
-    )
-    for _ in range(MAX_ROUNDS):
-        glabels = edges.join(node_labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        updated = (
-            edges.join(glabels, "grp").groupBy("node").agg(F.min("glabel").alias("new_label"))
-            .join(node_labels, "node")
-            .select("node", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.filter("_changed").limit(1).count()
-        node_labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    return node_labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+    members = memberships.select(F.col(node).alias("a"), F.col(group).alias("grp")).filter("a IS NOT NULL AND grp IS NOT NULL").distinct().checkpoint()
+    links = members.join(members.groupBy("grp").agg(F.min("a").alias("b")), "grp").select("a", "b")
+    found = linked_components(links)
+    return members.select("a").distinct().join(found, F.col("a") == F.col("node"), "left").select(F.col("a").alias(node), F.coalesce("component", "a").alias("component"))

@@ -8,9 +8,10 @@ orders of all shingles puts a text into the region of its first KEY_SIZE
 shingles.  Two linked texts are apart in all of them with a chance of under
 1 in 10^10 at the threshold, and less the closer they are.  Inside a region a
 text is the pivot: all others are measured against it, which links a group of
-copies without looking at its pairs.  What isn't linked yet is compared directly
-in small regions, but for pairs whose distances to the pivot differ by more than the
-threshold (the triangle inequality), and large regions are split again.
+copies without looking at its pairs.  The few texts of a region that aren't linked to
+the pivot yet are compared with the others, but for pairs whose distances to the
+pivot differ by more than the threshold (the triangle inequality).  A region with
+many such texts is split again.
 
 Equal sets count as one text until the end, so copies cost nothing.
 """
@@ -34,14 +35,17 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 ORDERS = 48
 KEY_SIZE = 4
-#: Regions of up to so many texts are compared directly.
-SMALL_REGION = 24
-#: Bits of the sketch that rules out far pairs before their texts are read; at 80 % similarity 90 % of the bits agree.
-SKETCH_WORDS = 4
+#: Regions with up to so many texts outside the pivot's component are finished by comparing these with all others.
+MOST_OUTSIDERS = 1000
+#: A sketch rules out far pairs before their texts are read.  Its first 64-bit word is the size of the set.
+#: Then come bits drawn from the first shingles, of which 90 % agree at 80 % similarity.
+DRAWN_WORDS = 4
 LEAST_EQUAL_BITS = 180
+#: Last are the parities of the numbers of shingles by hash.  Two sets differ in at least as many shingles as parities.
+PARITY_WORDS = 16
 
-SKETCH_BITS = 64 * SKETCH_WORDS
-_DRAWS = max(ORDERS * KEY_SIZE, SKETCH_BITS)
+DRAWN_BITS = 64 * DRAWN_WORDS
+_DRAWS = max(ORDERS * KEY_SIZE, DRAWN_BITS)
 _MULTIPLIERS = np.random.default_rng(8).integers(0, 1 << 31, (2, _DRAWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -75,7 +79,9 @@ def _sets(docs: DataFrame) -> DataFrame:
                     keys = np.arange(ORDERS, dtype=np.uint64)
                     for part in least[: ORDERS * KEY_SIZE].reshape(ORDERS, KEY_SIZE).T:
                         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + part)
-                    sketch.append(np.packbits(mixed(least[:SKETCH_BITS].astype(np.uint64)) & np.uint64(1) > 0).view(np.int64))
+                    drawn = np.packbits(mixed(least[:DRAWN_BITS].astype(np.uint64)) & np.uint64(1) > 0).view(np.int64)
+                    parities = np.packbits(np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).view(np.int64), minlength=64 * PARITY_WORDS) & 1 > 0).view(np.int64)
+                    sketch.append(np.concatenate(([len(shingles)], drawn, parities)))
                     regions.append(keys.view(np.int64))
                 n = len(counts)
                 yield pa.RecordBatch.from_arrays(
@@ -109,11 +115,10 @@ def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _near(a: str, b: str) -> Column:
-    """Whether two sketches agree in enough bits for a link to be possible; of linked pairs 1 in 10^16 fails."""
-    differ = F.lit(0)
-    for k in range(SKETCH_WORDS):
-        differ = differ + F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k]))
-    return differ <= SKETCH_BITS - LEAST_EQUAL_BITS
+    """Whether a link is possible by two sketches; the parities never rule out a linked pair, the drawn bits 1 in 10^16."""
+    differ = [F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(1, 1 + DRAWN_WORDS + PARITY_WORDS)]
+    sizes = F.col(a)[0] + F.col(b)[0]
+    return (sum(differ[:DRAWN_WORDS], F.lit(0)) <= DRAWN_BITS - LEAST_EQUAL_BITS) & ((100 + PERCENT) * sum(differ[DRAWN_WORDS:], F.lit(0)) <= (100 - PERCENT) * sizes)
 
 
 def _crowded(regions: DataFrame) -> DataFrame:
@@ -147,20 +152,23 @@ def near_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         pivots = F.explode(F.array("low", "high")).alias("b")
         measured = _links(regions.select(F.col("node").alias("a"), pivots).filter("a != b"), members, texts)
         links = _with_linked(links, measured)
-        # Regions that are one component by now are done.
-        components = linked_components(links)
-        placed = regions.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed_regions = placed.groupBy("region").agg(F.min("component").alias("c"), F.max("component").alias("d")).filter("c < d").select("region")
-        left = stored(placed.join(mixed_regions, "region", "left_semi"), "jaccard-left")
-        # Distances to the pivot `low`; those not measured are too far for a link, but no bound is known.
+        # Regions that are one component by now are done.  In the others, `home` is the component of the pivot `low`.
+        placed = regions.join(linked_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        homes = placed.groupBy("region").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.min(F.when(F.col("node") == F.col("low"), F.col("component"))).alias("home"))
+        left = stored(placed.join(homes.filter("c < d").select("region", "home"), "region"), "jaccard-left")
+        outside = left.filter("component != home").groupBy("region").agg(F.count("*").alias("outsiders"))
+        few = F.col("outsiders") <= MOST_OUTSIDERS
+        # Distances to `low`; without one the two are too far apart for a link, but no bound is known.
         distance = measured.select(F.col("a").alias("node"), F.col("b").alias("low"), (1 - F.col("common") / F.col("all")).alias("distance"))
-        small = left.filter(F.col("n") <= SMALL_REGION).join(distance, ["node", "low"], "left").filter("node != low AND node != high")
-        other = small.select("region", F.col("node").alias("b"), F.col("component").alias("component_b"), F.col("distance").alias("distance_b"))
-        window = F.coalesce(F.abs(F.col("distance") - F.col("distance_b")) <= 1 - PERCENT / 100 + 1e-9, F.lit(True))
-        direct = small.withColumnRenamed("node", "a").join(other, "region").filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("component_b")) & window)
-        links = _with_linked(links, _links(direct.select("a", "b"), members, texts))
+        small = left.join(outside.filter(few), "region").filter("node != low AND node != high").join(distance, ["node", "low"], "left").join(members.select("node", "sketch"), "node")
+        columns = ["node", "component", "distance", "sketch"]
+        outsiders = small.filter("component != home").select("region", *[F.col(c).alias(f"{c}_a") for c in columns])
+        others = small.select("region", *[F.col(c).alias(f"{c}_b") for c in columns])
+        window = F.coalesce(F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - PERCENT / 100 + 1e-9, F.lit(True))
+        direct = outsiders.join(others, "region").filter((F.col("component_a") != F.col("component_b")) & window & _near("sketch_a", "sketch_b"))
+        links = _with_linked(links, _links(direct.select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")), members, texts))
         # A linked pair of a large region shares other regions as well: split it by those.
-        large = left.filter(F.col("n") > SMALL_REGION).select("node", "region").join(members.select("node", F.explode("regions").alias("other")), "node").filter("region != other")
+        large = left.join(outside.filter(~few), "region").select("node", "region").join(members.select("node", F.explode("regions").alias("other")), "node").filter("region != other")
         regions = _crowded(large.select("node", F.xxhash64(F.least("region", "other"), F.greatest("region", "other")).alias("region")).distinct())
     result = sets.select("doc_id", "n_shingles", "same").join(nodes.withColumnRenamed("doc_id", "node"), "same", "left")
     if links is None:

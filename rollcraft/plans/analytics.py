@@ -101,7 +101,8 @@ def price_per_sqft_by_neighborhood(with_sales_and_buildings: DataFrame) -> DataF
 
 
 def owner_key() -> Column:
-    return upper_key(F.col("owner_name"))
+    """Owner names are clean text by now, so an owner called None or NA stays an owner."""
+    return collapse_spaces(F.upper(F.col("owner_name")))
 
 
 def owner_totals(roll: DataFrame) -> DataFrame:

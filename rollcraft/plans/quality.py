@@ -133,7 +133,7 @@ def quarantine_unkeyed_rows(tables: Mapping[str, DataFrame], quarantine_path: st
     rows = unkeyed_rows(tables)
     if quarantine_path is not None:
         rows.write.mode("overwrite").partitionBy("source_table").parquet(quarantine_path)
-        rows = rows.sparkSession.read.parquet(quarantine_path)
+        rows = rows.sparkSession.read.schema(rows.schema).parquet(quarantine_path)
     return rows.groupBy("source_table", "raw_key").agg(F.count("*").alias("row_count"))
 
 

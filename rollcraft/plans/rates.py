@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as c
@@ -14,7 +16,7 @@ from ..sources.tables import carry_order
 
 RATE_COLUMNS = ("county", "fiscal_year", "tra", "total_rate_pct", "is_unitary", "components")
 RATE_OUTPUT = ("tax_rate_area", "total_tax_rate_pct", "tax_rate_components")
-LEVY_TOLERANCE = 0.0001
+LEVY_TOLERANCE = Decimal("0.0001")
 LEVIES_OFF_SHARE = 0.01
 
 _RATE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -67,23 +69,34 @@ def clean_tax_rates(raw: DataFrame, county: str) -> DataFrame:
     return rate_table(raw, county).select(*RATE_OUTPUT)
 
 
+def _exact(rate: Column) -> Column:
+    """A rate as a decimal, so that sums and the tolerance aren't blurred by binary fractions."""
+    return rate.cast("decimal(28,10)")
+
+
+def _levy_sum() -> Column:
+    return F.aggregate("levies", _exact(F.lit(0)), lambda total, x: _exact(total + F.coalesce(_exact(x["rate_pct"]), _exact(F.lit(0)))))
+
+
+def _levies_off() -> Column:
+    return F.abs(_levy_sum() - _exact(F.col("total_tax_rate_pct"))) > F.lit(LEVY_TOLERANCE)
+
+
 def reconcile_levies(rates: DataFrame) -> DataFrame:
     """Compare each area's levy sum with its stated total (areas with both)."""
     has = rates.filter(F.col("levies").isNotNull() & F.col("total_tax_rate_pct").isNotNull())
-    levy_sum = F.aggregate(F.col("levies"), F.lit(0.0), lambda acc, x: acc + F.coalesce(x["rate_pct"], F.lit(0.0)))
-    out = has.select(
+    return has.select(
         "tax_rate_area", "total_tax_rate_pct",
-        levy_sum.alias("levy_sum"),
+        _levy_sum().cast("double").alias("levy_sum"),
         F.size("levies").cast("long").alias("levy_count"),
+        _levies_off().alias("off"),
     )
-    return out.withColumn("off", F.abs(F.col("levy_sum") - F.col("total_tax_rate_pct")) > LEVY_TOLERANCE)
 
 
 def validate_rates(rates: DataFrame) -> DataFrame:
     """Rule report of a cleaned rate table, including levy reconciliation."""
-    levy_sum = F.aggregate(F.col("levies"), F.lit(0.0), lambda acc, x: acc + F.coalesce(x["rate_pct"], F.lit(0.0)))
     both = F.col("levies").isNotNull() & F.col("total_tax_rate_pct").isNotNull()
-    off = both & (F.abs(levy_sum - F.col("total_tax_rate_pct")) > LEVY_TOLERANCE)
+    off = both & _levies_off()
     share = F.count_if(off) / F.nullif(F.count_if(both), F.lit(0))
     return rule_report(
         rates,

@@ -33,17 +33,14 @@ def with_delivery_order(df: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+#: Session setting: deal the rows of each raw delivery to so many partitions before the work on them.
+#: Unset, a scan keeps its splits.  It helps where a delivery is one row group and so one task.
+SCAN_PARTITIONS_CONF = "spark.rollcraft.scanPartitions"
 
-    A delivery stored as one Parquet row group is a single scan task, and the
-    cleaning rules are CPU-bound, so such small inputs are redistributed once.
-    Large deliveries already split into many partitions and pass unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+
+def spread(df: DataFrame) -> DataFrame:
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 # Fixed code tables: small whatever the scale, never worth redistributing.

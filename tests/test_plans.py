@@ -27,4 +27,4 @@ def test_rate_table_join_is_small_side(spark, small):
     plan = jobs.enrich_tax_rates(spark, small)
     plan.collect()
     final = plan._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in final or "SortMergeJoin" in final
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final

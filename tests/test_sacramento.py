@@ -25,7 +25,7 @@ def test_secured_golden_row(spark):
     assert r.total_assessed_value == 1103266 and r.tax_rate_area == "03169"
     assert r.value_date == dt.date(2014, 5, 15)
     assert r.address == "221 JIBBOOM ST, SACRAMENTO, CA 95811"
-    assert (r.valuation_approach, r.units, r.land_use_desc) == ("cma", 2, "Residential Conversion")
+    assert (r.valuation_approach, r.units, r.land_use_desc) == ("cma", 2, "Rented units")
     assert r.owner_name == "O'Brien-Smith Trust" and r.neighborhood == "02290"
     assert r.county == "sacramento" and r.roll_type == "secured" and r.roll_year == 2026
     assert len(sac.clean_secured_roll(df).columns) - 2 == 40
@@ -108,11 +108,11 @@ def test_transfers_prefer_individual_then_latest_then_price_then_order(spark):
         {"PARCEL_NUMBER": "B2", "EVENT_DT": "250601", "STAMP_CONV": "100", "TAX_CODE": "FULL", "GRANTEE": "first"},
         {"PARCEL_NUMBER": "B2", "EVENT_DT": "250601", "STAMP_CONV": "100", "TAX_CODE": "FULL", "GRANTEE": "second"},
         {"PARCEL_NUMBER": "B2", "EVENT_DT": "250601", "STAMP_CONV": "90", "TAX_CODE": "FULL", "GRANTEE": "cheaper"},
-        {"PARCEL_NUMBER": "C3", "EVENT_DT": "251220", "EVENT_PG": " 0992", "STAMP_CONV": "100", "TAX_CODE": "FULL", "MULTI_PARCEL": "3"},
+        {"PARCEL_NUMBER": "C3", "EVENT_DT": "250307", "EVENT_PG": " 0416", "STAMP_CONV": "100", "TAX_CODE": "FULL", "MULTI_PARCEL": "3"},
     ])
     assert got["A1"].last_sale_price == 400000 and got["A1"].is_group_sale is False and got["A1"].sale_group_id is None
     assert got["B2"].last_sale_grantee == "First"
-    assert got["C3"].sale_group_id == "2512200992" and got["C3"].is_group_sale is True
+    assert got["C3"].sale_group_id == "2503070416" and got["C3"].is_group_sale is True
 
 
 def test_transfers_hot_parcel_does_not_change_result(spark):

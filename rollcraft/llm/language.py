@@ -145,12 +145,13 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", sample_bytes:
     """Context trees from rows with a text and a language.
 
     Of each language about `sample_bytes` bytes are used, drawn by a hash of the
-    text, so the models have a bounded size and are the same on each run.
+    text, so the models have a bounded size and are the same on each run.  Copies
+    of a text count once; else one text with very many copies could fill a sample.
     """
     known = docs.select(F.col(lang).alias("lang"), F.lower(text).alias("text")).filter("lang IS NOT NULL AND text != ''")
     sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
     drawn = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 30)) < F.lit(float(sample_bytes) * (1 << 30)) / F.col("size")
-    counts = known.join(F.broadcast(sizes), "lang").filter(drawn).select("lang", "text").groupBy("lang").applyInArrow(_count, _COUNTS).toArrow()
+    counts = known.join(F.broadcast(sizes), "lang").filter(drawn).select("lang", "text").distinct().groupBy("lang").applyInArrow(_count, _COUNTS).toArrow()
     return ContextTrees(counts)
 
 

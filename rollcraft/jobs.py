@@ -20,7 +20,7 @@ from .functions.addresses import standard_address
 from .functions.cells import text
 from .functions.codes import land_use_description, route_sacramento, unit_count
 from .functions.keys import SECURED_APN_WIDTHS, match_key, parcel_id
-from .plans import analytics, curate, enrich, links, lookup, models, placer, proximity, quality, sacramento, sales
+from .plans import analytics, curate, enrich, history, links, lookup, models, placer, proximity, quality, sacramento, sales
 from .plans import rates as rate_plans
 from .session import materialize, scratch_path
 from .sources.tables import data_columns, raw_table, table_path
@@ -322,6 +322,12 @@ def quick_resales(spark: SparkSession, tables: str) -> DataFrame:
     return sales.quick_resales(priced(spark, tables))
 
 
+def pending_reassessments(spark: SparkSession, tables: str, cutoff: dt.date = LIEN_CUTOFF) -> DataFrame:
+    """Parcels sold since the lien cutoff and what a reassessment at the sale price would add."""
+    roll = enrich.enrich_tax_rates(secured(spark, tables), rate_rows(spark, tables, "sacramento"))
+    return sales.pending_reassessments(priced(spark, tables, cutoff=None), roll, cutoff)
+
+
 def repeat_sales_price_index(spark: SparkSession, tables: str) -> DataFrame:
     return sales.repeat_sales_price_index(priced(spark, tables))
 
@@ -338,6 +344,32 @@ def nearest_comparable_sales(spark: SparkSession, tables: str) -> DataFrame:
     return proximity.nearest_comparable_sales(secured(spark, tables), shapes(spark, tables), sale_table(spark, tables))
 
 
+def over_assessed_parcels(spark: SparkSession, tables: str) -> DataFrame:
+    """Homes assessed above what the nearest comparable sales suggest."""
+    return proximity.over_assessed_parcels(secured(spark, tables), characteristics(spark, tables), nearest_comparable_sales(spark, tables))
+
+
+# ------------------------------------------------------------ roll history
+
+def parcel_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every parcel's curated row of each roll year, written by year and read back."""
+    root = scratch_path(spark, "history")
+    rates = history.yearly_rates([raw_table(spark, tables, "prior_rate_areas"), raw_table(spark, tables, "rate_areas")], "sacramento")
+    history.write_history(
+        history.versions(raw_table(spark, tables, "prior_rolls"), raw_table(spark, tables, "secured_roll"), ROLL_YEAR, rates), root)
+    return history.read_history(spark, root)
+
+
+def yearly_roll_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Why the roll's assessed value changed from year to year."""
+    return history.yearly_roll_changes(parcel_history(spark, tables))
+
+
+def yearly_tax_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each parcel's tax change came from its value and how much from its rate."""
+    return history.yearly_tax_changes(parcel_history(spark, tables))
+
+
 # ---------------------------------------------------------------- learning
 
 def automated_valuation_model(spark: SparkSession, tables: str) -> DataFrame:

@@ -49,16 +49,26 @@ def parse_levies(components):
     return F.when(F.size(levies) > 0, levies)
 
 
-def rate_table(raw: DataFrame, county: str) -> DataFrame:
-    """Cleaned rate rows of one county with the parsed levy array (`levies`)."""
+def _rate_rows(raw: DataFrame, county: str) -> DataFrame:
     df = require_columns(trim_headers(raw), RATE_COLUMNS, "rate table")
-    rows = df.filter(F.lower(c.strip(F.col("county"))) == county.lower()).select(
+    return df.filter(F.lower(c.strip(F.col("county"))) == county.lower()).select(
+        "fiscal_year",
         digits_key(F.col("tra")).alias("tax_rate_area"),
         c.real(F.col("total_rate_pct")).alias("total_tax_rate_pct"),
         parse_levies(F.col("components")).alias("levies"),
         *carry_order(df),
     ).filter(F.col("tax_rate_area").isNotNull())
-    first = first_per_key(rows, "tax_rate_area")
+
+
+def rates_by_fiscal_year(raw: DataFrame, county: str) -> DataFrame:
+    """Every delivered rate row of one county with its fiscal year, delivery order kept."""
+    rows = _rate_rows(raw, county)
+    return rows.select("fiscal_year", "tax_rate_area", "total_tax_rate_pct", F.to_json("levies").alias("tax_rate_components"), *carry_order(rows))
+
+
+def rate_table(raw: DataFrame, county: str) -> DataFrame:
+    """Cleaned rate rows of one county with the parsed levy array (`levies`)."""
+    first = first_per_key(_rate_rows(raw, county).drop("fiscal_year"), "tax_rate_area")
     return first.select(
         "tax_rate_area", "total_tax_rate_pct", F.to_json("levies").alias("tax_rate_components"), "levies"
     )

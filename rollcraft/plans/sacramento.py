@@ -119,12 +119,18 @@ def secured_parcel_ids(mapb: Column, pg: Column, pcl: Column, psub: Column) -> t
     return apn, match_key(apn)
 
 
-def clean_secured_roll(raw: DataFrame, roll_year: int = 2026) -> DataFrame:
-    """Raw 30-column secured roll -> typed 40-column roll, one row per raw row."""
-    checked = require_exact(trim_headers(raw), SECURED_COLUMNS, "secured roll")
+def clean_secured_roll(raw: DataFrame, roll_year: int = 2026, year_column: str | None = None) -> DataFrame:
+    """Raw 30-column secured roll -> typed 40-column roll, one row per raw row.
+
+    With `year_column`, that further column holds the roll year of each row.
+    """
+    checked = trim_headers(raw)
+    own_year = [year_column] if year_column else []
+    require_exact(checked.drop(*own_year), SECURED_COLUMNS, "secured roll")
+    year = c.integer(year_column) if year_column else F.lit(roll_year).cast("long")
     # Clean every cell once by the TEXT rule; the typed projection then reads
     # the clean cells by name, which keeps the generated code compact.
-    df = checked.select(*[c.text(F.col(x)).alias(x) for x in SECURED_COLUMNS], *carry_order(checked))
+    df = checked.select(*[c.text(F.col(x)).alias(x) for x in SECURED_COLUMNS], *own_year, *carry_order(checked))
     df = df.select("*", street_text(F.col("SITUS_NUMBER"), F.col("SITUS_STREET")).alias("_street"))
     r = F.col
     apn = parcel_id([r(p) for p in ("MAPB", "PG", "PCL", "PSUB")], SECURED_APN_WIDTHS)
@@ -132,7 +138,7 @@ def clean_secured_roll(raw: DataFrame, roll_year: int = 2026) -> DataFrame:
     typed = df.select(
         *carry_order(df),
         _a(F.lit(COUNTY), "county"),
-        _a(F.lit(roll_year).cast("long"), "roll_year"),
+        _a(year, "roll_year"),
         _a(F.lit("secured"), "roll_type"),
         _a(apn, "apn"),
         _a(r("MAPB"), "mapb"), _a(r("PG"), "pg"),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.ordering import best_per_key
+from ..operators.ordering import best_per_key, first_per_key
 from ..operators.ranks import RANK, rank_within_groups
-from ..sources.tables import ORDER_FILE, ORDER_ROW
-from .sacramento import SALE_COLUMNS, sale_preference
+from ..sources.tables import ORDER_FILE, ORDER_ROW, carry_order
+from .sacramento import SALE_COLUMNS, best_sales, sale_preference
 
 
 def group_sale_deals(priced: DataFrame) -> DataFrame:
@@ -39,6 +41,22 @@ def consecutive_sales(priced: DataFrame) -> DataFrame:
     return pairs.withColumn("days", F.datediff("second_date", "first_date").cast("long"))
 
 
+def pending_reassessments(priced: DataFrame, roll: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Parcels sold since the lien cutoff, with the value and tax that a reassessment at the price adds.
+
+    `priced` are priced sales of any date; `roll` has tax rates, and its first row per parcel counts.
+    A group sale's price is for the whole deal, so it adds no value to a single parcel.
+    """
+    sold = best_sales(priced.filter(F.col("last_sale_date") >= F.lit(cutoff)))
+    parcels = first_per_key(
+        roll.filter(F.col("apn_normalized").isNotNull()).select("apn_normalized", "total_assessed_value", "total_tax_rate_pct", *carry_order(roll)),
+        "apn_normalized")
+    added = F.when(~F.col("is_group_sale"), F.col("last_sale_price") - F.col("total_assessed_value"))
+    return sold.join(parcels, "apn_normalized").select(
+        "apn_normalized", F.col("last_sale_date").alias("sale_date"), F.col("last_sale_price").alias("sale_price"), "is_group_sale",
+        "total_assessed_value", added.alias("added_value"), (added * F.col("total_tax_rate_pct") / 100).alias("added_tax"))
+
+
 def quick_resales(priced: DataFrame, max_days: int = 365) -> DataFrame:
     """Consecutive individual sales of a parcel 1 to `max_days` days apart."""
     pairs = consecutive_sales(priced).filter(F.col("days").between(1, max_days))

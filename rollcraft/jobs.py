@@ -427,6 +427,18 @@ def curate_secured_roll(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def curate_all_sources(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Rebuild the curated rolls of all sources under `root`; a source that fails is reported and skipped."""
+    root = root or scratch_path(spark, "curated")
+    return curate.curate_all(spark, {
+        "sacramento": lambda: curate.curate_secured_roll(
+            secured(spark, tables), root, shapes=shapes(spark, tables), characteristics=characteristics(spark, tables),
+            sales=sale_table(spark, tables), rates=rate_rows(spark, tables, "sacramento")),
+        "sacramento_2026_unsecured": lambda: curate.curate_unsecured_roll(unsecured(spark, tables), root, source="sacramento_2026_unsecured"),
+        "placer": lambda: curate.curate_multifile_roll(multifile_roll(spark, tables), shapes(spark, tables), rate_rows(spark, tables, "placer"), root),
+    })
+
+
 # --------------------------------------------------------------- streaming
 
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -10,8 +10,9 @@ shingles.  Two linked texts are apart in all of them with a chance of under
 text is the pivot: all others are measured against it, which links a group of
 copies without looking at its pairs.  The few texts of a region that aren't linked to
 the pivot yet are compared with the others, but for pairs whose distances to the
-pivot differ by more than the threshold (the triangle inequality).  A region with
-many such texts is split again.
+pivot differ by more than the threshold (the triangle inequality).  Texts of a region with
+many such texts are dealt anew by longer keys of other orders, which texts that are only
+somewhat alike seldom share.  What the longest keys leave together is compared in slices.
 
 Equal sets count as one text until the end, so copies cost nothing.
 """
@@ -37,6 +38,10 @@ ORDERS = 48
 KEY_SIZE = 4
 #: Regions with up to so many texts outside the pivot's component are finished by comparing these with all others.
 MOST_OUTSIDERS = 1000
+#: Texts of larger regions get new ones: (shingles of a key, keys of a text), picked from the first shingles of FINER_ORDERS other orders.
+#: Two linked texts are apart in all of them with a chance of under 1 in 10^11 at the threshold.
+FINER_KEYS = ((8, 192), (12, 640))
+FINER_ORDERS = 960
 #: A sketch rules out far pairs before their texts are read.  Its first 64-bit word is the size of the set.
 #: Then come bits drawn from the first shingles, of which 90 % agree at 80 % similarity.
 DRAWN_WORDS = 4
@@ -46,18 +51,33 @@ PARITY_WORDS = 16
 
 DRAWN_BITS = 64 * DRAWN_WORDS
 _DRAWS = max(ORDERS * KEY_SIZE, DRAWN_BITS)
-_MULTIPLIERS = np.random.default_rng(8).integers(0, 1 << 31, (2, _DRAWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def first_shingles(shingles: np.ndarray) -> np.ndarray:
-    """The smallest shingle of a set in each of _DRAWS random orders, as its place there."""
+def _random_orders(seed: int, n: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(0, 1 << 31, (2, n), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+_MULTIPLIERS = _random_orders(8, _DRAWS)
+_FINER_MULTIPLIERS = _random_orders(9, FINER_ORDERS)
+
+
+def first_shingles(shingles: np.ndarray, orders: np.ndarray = _MULTIPLIERS) -> np.ndarray:
+    """The smallest shingle of a set in each of the random `orders`, as its place there."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(_DRAWS, np.uint32(0xFFFFFFFF))
+    least = np.full(orders.shape[1], np.uint32(0xFFFFFFFF))
     for k in range(0, len(short), 2048):
-        np.minimum(least, (((short[k : k + 2048, None] ^ _MULTIPLIERS[1]) * _MULTIPLIERS[0])).min(0), out=least)
+        np.minimum(least, (((short[k : k + 2048, None] ^ orders[1]) * orders[0])).min(0), out=least)
     return least
 
 
+def _region_keys(parts: np.ndarray) -> np.ndarray:
+    """One number for each column of first shingles; equal columns at different places get different numbers."""
+    keys = np.arange(parts.shape[1], dtype=np.uint64)
+    for part in parts:
+        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + part)
+    return keys.view(np.int64)
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, same, sketch, regions); `same` is equal for equal sets and null for texts without words."""
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n_shingles long, same binary, sketch array<long>, regions array<long>").fields])
@@ -76,13 +96,10 @@ def _sets(docs: DataFrame) -> DataFrame:
                         continue
                     least = first_shingles(shingles)
                     same.append(np.array([shingles.sum(), mixed(shingles + np.uint64(1)).sum()]).tobytes())
-                    keys = np.arange(ORDERS, dtype=np.uint64)
-                    for part in least[: ORDERS * KEY_SIZE].reshape(ORDERS, KEY_SIZE).T:
-                        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + part)
                     drawn = np.packbits(mixed(least[:DRAWN_BITS].astype(np.uint64)) & np.uint64(1) > 0).view(np.int64)
                     parities = np.packbits(np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).view(np.int64), minlength=64 * PARITY_WORDS) & 1 > 0).view(np.int64)
                     sketch.append(np.concatenate(([len(shingles)], drawn, parities)))
-                    regions.append(keys.view(np.int64))
+                    regions.append(_region_keys(least[: ORDERS * KEY_SIZE].reshape(ORDERS, KEY_SIZE).T))
                 n = len(counts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, n), pa.array(counts, pa.int64()), pa.array(same, pa.binary()), pa.array(sketch, pa.list_(pa.int64())), pa.array(regions, pa.list_(pa.int64()))], names=schema.names)
@@ -90,6 +107,24 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(rows, schema)
 
 
+def _finer_regions(nodes: DataFrame, texts: DataFrame, size: int, count: int) -> DataFrame:
+    """(node, region) with `count` regions for each text, by keys of `size` first shingles."""
+    picked = np.random.default_rng(size).integers(0, FINER_ORDERS, (size, count))
+
+    @F.arrow_udf("array<long>")
+    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = []
+            for _, offsets, data in text_slices(batch):
+                owner, _, _, words = words_of(offsets, data, NOT_SPACE)
+                bounds = np.searchsorted(owner, np.arange(len(offsets)))
+                found += (_region_keys(first_shingles(shingles_of(words[a:b], SHINGLE_WORDS), _FINER_MULTIPLIERS)[picked]) for a, b in zip(bounds, bounds[1:], strict=False))
+            yield pa.array(found, pa.list_(pa.int64()))
+
+    found = stored(texts.join(nodes, "node", "left_semi").select("node", keys("text").alias("regions")), "jaccard-finer")
+    return found.select("node", F.explode("regions").alias("region")).distinct()
+
+
 def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b, common, all): the exact sizes of the intersection and union of the shingles of both texts."""
 
@@ -148,7 +183,9 @@ def near_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = docs.withColumnRenamed("doc_id", "node")
     regions = _crowded(members.select("node", F.explode("regions").alias("region")))
     links = None
+    finer_keys = iter(FINER_KEYS)
     while not regions.isEmpty():
+        finer = next(finer_keys, None)
         pivots = F.explode(F.array("low", "high")).alias("b")
         measured = _links(regions.select(F.col("node").alias("a"), pivots).filter("a != b"), members, texts)
         links = _with_linked(links, measured)
@@ -157,19 +194,23 @@ def near_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         homes = placed.groupBy("region").agg(F.min("component").alias("c"), F.max("component").alias("d"), F.min(F.when(F.col("node") == F.col("low"), F.col("component"))).alias("home"))
         left = stored(placed.join(homes.filter("c < d").select("region", "home"), "region"), "jaccard-left")
         outside = left.filter("component != home").groupBy("region").agg(F.count("*").alias("outsiders"))
-        few = F.col("outsiders") <= MOST_OUTSIDERS
+        few = F.col("outsiders") <= MOST_OUTSIDERS if finer else F.lit(True)
         # Distances to `low`; without one the two are too far apart for a link, but no bound is known.
         distance = measured.select(F.col("a").alias("node"), F.col("b").alias("low"), (1 - F.col("common") / F.col("all")).alias("distance"))
-        small = left.join(outside.filter(few), "region").filter("node != low AND node != high").join(distance, ["node", "low"], "left").join(members.select("node", "sketch"), "node")
+        slices = F.ceil(F.col("outsiders") / MOST_OUTSIDERS).cast("int").alias("slices")
+        small = left.join(outside.filter(few).select("region", slices), "region").filter("node != low AND node != high").join(distance, ["node", "low"], "left").join(members.select("node", "sketch"), "node")
         columns = ["node", "component", "distance", "sketch"]
-        outsiders = small.filter("component != home").select("region", *[F.col(c).alias(f"{c}_a") for c in columns])
-        others = small.select("region", *[F.col(c).alias(f"{c}_b") for c in columns])
+        outsiders = small.filter("component != home").select("region", F.pmod(F.hash("node"), "slices").alias("slice"), *[F.col(c).alias(f"{c}_a") for c in columns])
+        others = small.select("region", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), *[F.col(c).alias(f"{c}_b") for c in columns])
         window = F.coalesce(F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - PERCENT / 100 + 1e-9, F.lit(True))
-        direct = outsiders.join(others, "region").filter((F.col("component_a") != F.col("component_b")) & window & _near("sketch_a", "sketch_b"))
+        direct = outsiders.join(others, ["region", "slice"]).filter((F.col("component_a") != F.col("component_b")) & window & _near("sketch_a", "sketch_b"))
         links = _with_linked(links, _links(direct.select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")), members, texts))
-        # A linked pair of a large region shares other regions as well: split it by those.
-        large = left.join(outside.filter(~few), "region").select("node", "region").join(members.select("node", F.explode("regions").alias("other")), "node").filter("region != other")
-        regions = _crowded(large.select("node", F.xxhash64(F.least("region", "other"), F.greatest("region", "other")).alias("region")).distinct())
+        if not finer:
+            break
+        large = stored(left.join(outside.filter(~few), "region").select("node").distinct(), "jaccard-large")
+        if large.isEmpty():
+            break
+        regions = _crowded(_finer_regions(large, texts, *finer))
     result = sets.select("doc_id", "n_shingles", "same").join(nodes.withColumnRenamed("doc_id", "node"), "same", "left")
     if links is None:
         return result.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id"))

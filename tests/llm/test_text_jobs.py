@@ -82,6 +82,25 @@ def test_near_components_equal_all_pairs(spark, texts):
     assert kept.columns == ["doc_id", "text", "region", "segment"]
 
 
+def test_many_unlinked_texts_of_one_template(spark, monkeypatch):
+    """Texts that are 75 % alike share regions at every key length; the search ends and finds the linked ones among them."""
+    monkeypatch.setattr(jaccard_join, "MOST_OUTSIDERS", 2)
+    crowded, steps = jaccard_join._crowded, []
+
+    def counted(regions):
+        steps.append(1)
+        assert len(steps) <= 1 + len(jaccard_join.FINER_KEYS)
+        return crowded(regions)
+
+    monkeypatch.setattr(jaccard_join, "_crowded", counted)
+    template = prose(5, 244)
+    filled = [template + prose(100 + k, 40) for k in range(60)]
+    filled += [[*filled[k], "one", "more"] for k in (3, 30, 59)]
+    got = jaccard_join.near_components(documents(spark, [" ".join(w) for w in filled])).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k for k in range(60)} | {60: 3, 61: 30, 62: 59}
+    assert len(steps) > 1
+
+
 def test_languages_of_held_out_texts(spark):
     def text(lang, seed):
         return " ".join(prose(seed, 40, {"north": "aeknst", "south": "aoilrm"}[lang]))

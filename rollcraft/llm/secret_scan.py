@@ -4,7 +4,7 @@ A text is scanned for assignments of credentials, access keys and long
 hexadecimal strings.  Then its encoded stretches are unwrapped - percent signs of
 URLs, Unicode escapes, base64, and gzip or zlib inside base64 - and each layer is
 scanned and unwrapped in turn, until no layer holds another.  A layer that was
-seen before is not opened again.  What a layer hides is reported at the place in
+seen before at the same place is not opened again.  What a layer hides is reported at the place in
 the original text that it was decoded from.
 """
 
@@ -153,7 +153,7 @@ def secret_spans(text: str) -> list[Span]:
     """All findings in a text, by start, then in the order of KINDS; one found in several layers counts once."""
     spans: set[Span] = set()
     places: set[tuple[str, int, int]] = set()
-    seen = {text}
+    seen = {(text, 0, len(text))}
     work = deque([Layer(text, range(len(text)), range(1, len(text) + 1), 0)])
     while work:
         layer = work.popleft()
@@ -163,8 +163,8 @@ def secret_spans(text: str) -> list[Span]:
                 places.add(place)
                 spans.add(Span(*place, layer.depth))
         for inner in _layers_in(layer, spans):
-            if inner and inner.text and inner.text not in seen:
-                seen.add(inner.text)
+            if inner and inner.text and (known := (inner.text, inner.starts[0], inner.ends[-1])) not in seen:
+                seen.add(known)
                 work.append(inner)
     order = {k: n for n, k in enumerate(KINDS)}
     return sorted(spans, key=lambda s: (s.start, order.get(s.kind, len(KINDS)), s.end, s.depth))

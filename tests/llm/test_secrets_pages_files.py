@@ -44,6 +44,14 @@ def test_wrapped_secrets_map_to_their_place(wrap):
     assert secret_scan.redacted(text, secret_scan.secret_spans(text)).startswith("é before [SECRET]")
 
 
+def test_each_copy_of_a_wrapped_secret_is_found():
+    code = base64.b64encode(SECRET.encode()).decode()
+    text = f"first {code} then {code}\nlast {code}"
+    spans = secret_scan.secret_spans(text)
+    assert [s.start for s in spans] == [k for k in range(len(text)) if text.startswith(code, k)]
+    assert secret_scan.redacted(text, spans) == "first [SECRET] then [SECRET]\nlast [SECRET]"
+
+
 def test_findings_as_columns(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, f"x {SECRET}"), (3, "plain")], "doc_id long, text string")
     got = {(r.doc_id, r.text): (len(r.secrets), r.redacted_text) for r in secret_scan.find_secrets(docs).collect()}

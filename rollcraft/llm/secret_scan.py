@@ -34,6 +34,9 @@ URL_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_STRETCH = re.compile(r"(?:[^\s\\]*\\u[0-9A-Fa-f]{4})+[^\s\\]*")
 UNICODE_ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64_STRETCH = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 over several lines, which may be indented or quoted.
+BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+(?:\r\n?|\n)[ \t>]*+[A-Za-z0-9+/_-]++)+={0,2}")
+BASE64_DIGITS = re.compile(r"[A-Za-z0-9+/_-]+")
 #: A compressed layer is read up to this many characters; what follows is reported as an `unread` span.
 MOST_EXPANDED = 1 << 26
 
@@ -67,29 +70,34 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _unescaped(layer: Layer, start: int, end: int, escape: re.Pattern, decode) -> Layer | None:
-    """The stretch with its runs of escapes decoded; the characters of a run share its place evenly."""
+    """The stretch with its escapes decoded; the characters of a decoded piece share its place evenly.
+
+    Escapes that stand for no text stay as they are; None if there are no others.
+    """
     text, starts, ends, at = [], [], [], start
     for m in escape.finditer(layer.text, start, end):
-        plain = decode(m[0])
-        if plain is None:
-            return None
-        text += layer.text[at : m.start()], plain
-        for a, b, n in ((at, m.start(), m.start() - at), (*m.span(), len(plain))):
-            starts += (layer.starts[a + k * (b - a) // n] for k in range(n))
-            ends += (layer.ends[a + max((k + 1) * (b - a) // n, 1) - 1] for k in range(n))
-        at = m.end()
+        here = m.start()
+        for size, plain in decode(m[0]):
+            if plain is not None:
+                text += layer.text[at:here], plain
+                for a, b, n in ((at, here, here - at), (here, here + size, len(plain))):
+                    starts += (layer.starts[a + k * (b - a) // n] for k in range(n))
+                    ends += (layer.ends[a + max((k + 1) * (b - a) // n, 1) - 1] for k in range(n))
+                at = here + size
+            here += size
+    if not text:
+        return None
     return Layer("".join([*text, layer.text[at:end]]), [*starts, *layer.starts[at:end]], [*ends, *layer.ends[at:end]], layer.depth + 1)
 
 
-def _percent(run: str) -> str | None:
-    try:
-        return bytes.fromhex(run.replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return None
+def _percent(run: str) -> Iterator[tuple[int, str | None]]:
+    """(length in the run, text) of its pieces; bytes that aren't UTF-8 have no text."""
+    for m in re.finditer("[\udc80-\udcff]+|[^\udc80-\udcff]+", bytes.fromhex(run.replace("%", "")).decode(errors="surrogateescape")):
+        yield 3 * len(m[0].encode(errors="surrogateescape")), None if "\udc80" <= m[0][0] <= "\udcff" else m[0]
 
 
-def _unicode(run: str) -> str | None:
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+def _unicode(run: str) -> Iterator[tuple[int, str | None]]:
+    yield len(run), bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
 def _readable(data: bytes) -> str | None:
@@ -112,13 +120,14 @@ def _expanded(data: bytes) -> tuple[bytes, bool] | None:
         return None
 
 
-def _from_base64(layer: Layer, start: int, end: int, spans: set[Span]) -> Layer | None:
-    code = layer.text[start:end].rstrip("=").translate(str.maketrans("-_", "+/"))
+def _from_base64(layer: Layer, lines: list[tuple[int, int]], spans: set[Span]) -> Layer | None:
+    """What the digits of one or more lines, given by start and end, stand for together."""
+    code = "".join(layer.text[a:b] for a, b in lines).rstrip("=").translate(str.maketrans("-_", "+/"))
     try:
         data = base64.b64decode(code + "=" * (-len(code) % 4), validate=True)
     except binascii.Error:
         return None
-    where = layer.starts[start], layer.ends[end - 1]
+    where = layer.starts[lines[0][0]], layer.ends[lines[-1][1] - 1]
     compressed = False
     while inner := _expanded(data):
         data, more = inner
@@ -132,21 +141,44 @@ def _from_base64(layer: Layer, start: int, end: int, spans: set[Span]) -> Layer
     if compressed:
         return Layer(text, [where[0]] * len(text), [where[1]] * len(text), layer.depth + 1)
     # Byte k comes from the digits at 4 k / 3.
+    digits = range(*lines[0]) if len(lines) == 1 else [k for a, b in lines for k in range(a, b)]
     starts, ends, at = [], [], 0
     for c in text:
         n = len(c.encode())
-        starts.append(layer.starts[start + at * 4 // 3])
-        ends.append(layer.ends[min(start + ((at + n) * 4 + 2) // 3, end) - 1])
+        starts.append(layer.starts[digits[at * 4 // 3]])
+        ends.append(layer.ends[digits[min(((at + n) * 4 + 2) // 3, len(digits)) - 1]])
         at += n
     return Layer(text, starts, ends, layer.depth + 1)
 
 
+def _wrapped_base64(layer: Layer, spans: set[Span]) -> Iterator[Layer]:
+    """Base64 that is broken into lines of one width and a shorter last one.
+
+    The line before may start the code behind a name, or be no part of it, and so may the shorter one end it.
+    """
+    for m in BASE64_LINES.finditer(layer.text):
+        lines = [d.span() for d in BASE64_DIGITS.finditer(layer.text, *m.span())]
+        widths = [b - a for a, b in lines]
+        first = 0
+        while first < len(lines) - 1:
+            last = first + 1
+            while last + 1 < len(lines) and widths[last + 1] == widths[last]:
+                last += 1
+            tail = last + (last + 1 < len(lines) and widths[last + 1] < widths[last])
+            tries = dict.fromkeys((a, b) for a in (first, first + 1) for b in (tail, last) if a < b)
+            found = next(((b, x) for a, b in tries if (x := _from_base64(layer, lines[a : b + 1], spans))), None)
+            if found:
+                yield found[1]
+            first = found[0] + 1 if found else last
+
+
 def _layers_in(layer: Layer, spans: set[Span]) -> Iterator[Layer | None]:
     if "%" in layer.text:
         yield from (_unescaped(layer, *m.span(), URL_ESCAPE, _percent) for m in URL_STRETCH.finditer(layer.text))
     if "\\u" in layer.text:
         yield from (_unescaped(layer, *m.span(), UNICODE_ESCAPE, _unicode) for m in UNICODE_STRETCH.finditer(layer.text))
-    yield from (_from_base64(layer, *m.span(), spans) for m in BASE64_STRETCH.finditer(layer.text))
+    yield from (_from_base64(layer, [m.span()], spans) for m in BASE64_STRETCH.finditer(layer.text))
+    yield from _wrapped_base64(layer, spans)
 
 
 def secret_spans(text: str) -> list[Span]:

@@ -52,6 +52,32 @@ def test_each_copy_of_a_wrapped_secret_is_found():
     assert secret_scan.redacted(text, spans) == "first [SECRET] then [SECRET]\nlast [SECRET]"
 
 
+def test_escapes_that_stand_for_no_text_hide_nothing():
+    # Made up: Latin-1 escapes beside UTF-8 ones.
+    for before in ("?q=caf%E9&", "?q=caf%E9%26", "%FF%FE%26"):
+        text = f"{before}password%3DTr0ub4dor-and-3 x"
+        (span,) = secret_scan.secret_spans(text)
+        assert text[span.start : span.end] == "password%3DTr0ub4dor-and-3"
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("between", ["\n", "\r\n", "\n> ", "\n    "])
+@pytest.mark.parametrize("after", ["", "\nThanks", "\nThanks for all"])
+def test_base64_over_several_lines(pack, between, after):
+    # The secret crosses the end of the first line; the words around it are made up and don't repeat.
+    inside = "the words before it are many and long " + "so " * 4 + SECRET + " " + " ".join(str(k * k) for k in range(90))
+    code = base64.b64encode(pack(inside.encode())).decode()
+    lines = [code[k : k + 76] for k in range(0, len(code), 76)]
+    text = f"Mail:{between}{between.join(lines)}{after}"
+    spans = secret_scan.secret_spans(text)
+    whole = max(spans, key=lambda s: s.end - s.start)
+    at = 0 if pack is gzip.compress else inside.index(SECRET) * 4 // 3
+    assert text[whole.start :].startswith(code[at : at + 8])
+    assert secret_scan.redacted(text, spans).count("[SECRET]") == 1
+    if pack is gzip.compress:
+        assert whole.end >= text.index(lines[-1])
+
+
 def test_findings_as_columns(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, f"x {SECRET}"), (3, "plain")], "doc_id long, text string")
     got = {(r.doc_id, r.text): (len(r.secrets), r.redacted_text) for r in secret_scan.find_secrets(docs).collect()}

@@ -3,6 +3,7 @@
 A page is read into text nodes with the path of tags and classes from the root.
 All nodes of one path are judged together: article text comes in long, punctuated
 pieces under few paths, while menus, notices and adverts come in short ones.
+The best paths show where the article is; all that stands in there belongs to it.
 """
 
 from __future__ import annotations
@@ -130,13 +131,30 @@ def path_ratios(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return {p: math.log1p(chars[p] / nodes[p]) * math.log1p(1 + marks[p] / nodes[p]) for p in nodes}
 
 
+def _content_root(blocks: list[Block]) -> tuple[str, ...]:
+    """The path of the article or main element that holds most of the text, or else of the smallest element that does."""
+    held: dict[tuple[str, ...], int] = defaultdict(int)
+    for b in blocks:
+        for k in range(len(b.path)):
+            held[b.path[:k]] += len(b.text)
+    half = held[()] / 2
+    root = max((p for p, n in held.items() if n > half), key=len, default=())
+    for wanted in ("article", "main"):
+        for k, name in enumerate(root):
+            if name.split(" ")[0] == wanted:
+                return root[: k + 1]
+    return root
+
+
 def main_text(page: str, share: float = 0.25) -> str:
     """The article of a page, its blocks joined by an empty line; empty if there is none.
 
     A path's ratio is smoothed with those of the paths under the same parent, by
     the text they hold, so that headings and short paragraphs stay with the
     article they belong to.  Paths with at least `share` of the best smoothed ratio are
-    content.  A page with an article or main element has its content in there.
+    content, and so is everything else in the element that holds most of their text:
+    lists, tables and headings.  A page with an article or main element has its content in
+    there.  On other pages, blocks that are mostly links are left out.
     """
     blocks = [b for b in blocks_of(page) if b.path[:1] != ("title",) and not _surrounding(b.path)]
     within = [b for b in blocks if any(n.split(" ")[0] in ("article", "main") for n in b.path)]
@@ -149,7 +167,8 @@ def main_text(page: str, share: float = 0.25) -> str:
         weighted[b.path[:-1]] += len(b.text) * ratios[b.path]
     smooth = {p: max(r, weighted[p[:-1]] / held[p[:-1]]) for p, r in ratios.items()}
     least = share * max(smooth.values(), default=0)
-    return "\n\n".join(b.text for b in blocks if smooth[b.path] >= least and (b.linked < len(b.text) * 0.6 or within))
+    root = _content_root([b for b in blocks if smooth[b.path] >= least])
+    return "\n\n".join(b.text for b in blocks if (smooth[b.path] >= least or b.path[: len(root)] == root) and (b.linked < len(b.text) * 0.6 or within))
 
 
 def extract(pages: DataFrame, page: str = "html") -> DataFrame:

@@ -100,6 +100,17 @@ def test_main_text():
     assert html_text.main_text("<p>Cut off &lt;here&gt; <a hre") == "Cut off <here>"
 
 
+LONG = "This is a sentence of the story, and it goes on for a while; then it ends. " * 4
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_lists_tables_and_headings_belong_to_the_article(tag):
+    page = f"""<body><div><a href="/">Home</a></div><{tag}><header><h1>Short title</h1></header><p>{LONG}<p>{LONG}
+<ul><li>Two eggs<li>Some flour</ul><table><tr><th>Size<td>10</table><div><p>{LONG}</div></{tag}></body>"""
+    title = ["Short title"] if tag == "article" else []
+    assert html_text.main_text(page).split("\n\n") == [*title, LONG.strip(), LONG.strip(), "Two eggs", "Some flour", "Size", "10", LONG.strip()]
+
+
 def test_null_pages(spark):
     got = html_text.extract(spark.createDataFrame([(1, None), (2, PAGE)], "page_id long, html string")).orderBy("page_id").collect()
     assert [bool(r.text) for r in got] == [False, True]

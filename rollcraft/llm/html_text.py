@@ -32,6 +32,8 @@ NOT_CONTENT = {"nav", "footer", "aside", "form", "head", "button", "menu", "dial
 SURROUNDINGS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscri\w*|sidebar|side|nav\w*|menu|breadcrumbs?|header|footer|masthead|"
     r"comments?|commentlist|replies|reply|disqus|respond|share|sharing|social|related|recommend\w*|widget|pagination|pager|login|search|copyright|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+#: Those of them that name what stands beside an article also when it is longer than the article.
+OTHER_TEXTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|replies|reply|disqus|respond|related|recommend\w*)(?:$|[\s_-])", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?。、，！？]")
 
 
@@ -108,12 +110,39 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
-def _surrounding(path: tuple[str, ...]) -> bool:
+def _wrappers(blocks: list[Block]) -> set[tuple[str, ...]]:
+    """Paths of elements around the article, whose names tell about the page's layout (`has-sidebar`) and not about what they hold.
+
+    They hold most of the text that is in article and main elements, or most of
+    the page's text outside links.
+    """
+    around: dict[tuple[str, ...], int] = defaultdict(int)
+    held: dict[tuple[str, ...], int] = defaultdict(int)
+    for b in blocks:
+        tags = [name.partition(" ")[::2] for name in b.path]
+        if any(tag in NOT_CONTENT for tag, _ in tags):
+            continue
+        size = max(len(b.text) - b.linked, 0)
+        article = max((k for k, (tag, marks) in enumerate(tags) if tag in ("article", "main") and not OTHER_TEXTS.search(marks)), default=-1)
+        for k in range(article + 1):
+            around[b.path[:k]] += size
+        others = False
+        for k, (_, marks) in enumerate(tags):
+            others = others or bool(OTHER_TEXTS.search(marks))
+            if not others:
+                held[b.path[: k + 1]] += size
+        held[()] += size
+    return {p for found in (around, held) for p, n in found.items() if 2 * n > found[()]}
+
+
+def _surrounding(path: tuple[str, ...], wrappers: set[tuple[str, ...]]) -> bool:
     """Whether a path runs through markup that names itself as something else than the article."""
     inside = False
-    for name in path:
+    for k, name in enumerate(path):
         tag, _, marks = name.partition(" ")
-        if tag in NOT_CONTENT or tag == "header" and not inside or marks and tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(marks):
+        if tag in NOT_CONTENT or tag == "header" and not inside:
+            return True
+        if marks and tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(marks) and path[: k + 1] not in wrappers:
             return True
         inside |= tag in ("article", "main")
     return False
@@ -156,7 +185,9 @@ def main_text(page: str, share: float = 0.25) -> str:
     lists, tables and headings.  A page with an article or main element has its content in
     there.  On other pages, blocks that are mostly links are left out.
     """
-    blocks = [b for b in blocks_of(page) if b.path[:1] != ("title",) and not _surrounding(b.path)]
+    blocks = [b for b in blocks_of(page) if b.path[:1] != ("title",)]
+    wrappers = _wrappers(blocks)
+    blocks = [b for b in blocks if not _surrounding(b.path, wrappers)]
     within = [b for b in blocks if any(n.split(" ")[0] in ("article", "main") for n in b.path)]
     blocks = within or blocks
     ratios = path_ratios(blocks)

@@ -111,6 +111,20 @@ def test_lists_tables_and_headings_belong_to_the_article(tag):
     assert html_text.main_text(page).split("\n\n") == [*title, LONG.strip(), LONG.strip(), "Two eggs", "Some flour", "Size", "10", LONG.strip()]
 
 
+@pytest.mark.parametrize("tag", ["main", "article", "section"])
+@pytest.mark.parametrize("wrapper", ["site-content has-sidebar", "content-sidebar-wrap"])
+def test_layout_names_around_the_article(wrapper, tag):
+    page = f"""<body><div class="{wrapper}"><{tag}><p>{LONG}<p>{LONG}</{tag}><div class="sidebar"><p>Other news, in short.</div></div>
+<div id="comments"><p>Nice text, thanks.</div></body>"""
+    assert html_text.main_text(page).split("\n\n") == [LONG.strip()] * 2
+
+
+def test_long_comments_are_no_article():
+    for comment in ("<p>{}", '<article class="comment-body"><p>{}</article>'):
+        page = f"""<body><article><p>{LONG}</article><div id="comments">{comment.format(LONG) * 5}</div></body>"""
+        assert html_text.main_text(page) == html_text.main_text(page.replace("article>", "section>")) == LONG.strip()
+
+
 def test_null_pages(spark):
     got = html_text.extract(spark.createDataFrame([(1, None), (2, PAGE)], "page_id long, html string")).orderBy("page_id").collect()
     assert [bool(r.text) for r in got] == [False, True]

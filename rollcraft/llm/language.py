@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .words import text_slices
@@ -35,10 +35,11 @@ def _grams(data: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """Counts of all byte sequences of up to ORDER + 1 bytes in one language's sample."""
+def _count(key: tuple[pa.Scalar, ...], table: pa.Table, sample_bytes: int) -> pa.Table:
+    """Counts of all byte sequences of up to ORDER + 1 bytes in the first `sample_bytes` bytes of one language's texts."""
     parts = []
-    data = np.frombuffer(b"\n".join(x.as_py().encode() for x in table.column("text")), np.uint8)
+    texts = table.sort_by([("place", "ascending"), ("text", "ascending")]).column("text")
+    data = np.frombuffer(b"\n".join(x.as_py().encode() for x in texts)[:sample_bytes], np.uint8)
     for size in range(1, ORDER + 2):
         grams, n = np.unique(_grams(data, size), return_counts=True)
         parts.append(pa.table({"lang": pa.array([key[0].as_py()] * len(n), pa.string()), "size": pa.array(np.full(len(n), size, np.int32)), "gram": grams, "n": n}))
@@ -144,14 +145,24 @@ class ContextTrees:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", sample_bytes: int = SAMPLE_BYTES) -> ContextTrees:
     """Context trees from rows with a text and a language.
 
-    Of each language about `sample_bytes` bytes are used, drawn by a hash of the
-    text, so the models have a bounded size and are the same on each run.  Copies
+    Of each language `sample_bytes` bytes are used, or all it has, in the order of a hash of
+    the texts, so the models have a bounded size and are the same on each run.  Copies
     of a text count once; else one text with very many copies could fill a sample.
     """
-    known = docs.select(F.col(lang).alias("lang"), F.lower(text).alias("text")).filter("lang IS NOT NULL AND text != ''")
-    sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"))
-    drawn = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 30)) < F.lit(float(sample_bytes) * (1 << 30)) / F.col("size")
-    counts = known.join(F.broadcast(sizes), "lang").filter(drawn).select("lang", "text").distinct().groupBy("lang").applyInArrow(_count, _COUNTS).toArrow()
+    # A text longer than a sample can't give more than that.
+    known = docs.select(F.col(lang).alias("lang"), F.substring(F.lower(text), 1, sample_bytes).alias("text")).filter("lang IS NOT NULL AND text != ''")
+    placed = known.withColumn("place", F.xxhash64("text", F.lit(3)).bitwiseAND(F.lit((1 << 62) - 1)))
+    # Steps grow with the hash, eight for each doubling: the one that fills a sample holds little more than is missing.
+    step = F.floor(8 * F.log2(F.col("place") + 1)).alias("step")
+    sizes = placed.groupBy("lang", "place").agg(F.max(F.octet_length("text")).alias("size")).groupBy("lang", step).agg(F.sum("size").alias("size"))
+    before = F.coalesce(F.sum("size").over(Window.partitionBy("lang").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = sizes.withColumn("before", before).filter(F.col("before") < sample_bytes).groupBy("lang").agg(F.max("step").alias("last"))
+    drawn = placed.join(F.broadcast(last), "lang").filter(step <= F.col("last")).select("lang", "place", "text").distinct()
+
+    def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return _count(key, table, sample_bytes)
+
+    counts = drawn.groupBy("lang").applyInArrow(count, _COUNTS).toArrow()
     return ContextTrees(counts)
 
 

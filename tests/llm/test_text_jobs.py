@@ -122,6 +122,18 @@ def test_languages_of_held_out_texts(spark):
         assert (np.exp2(first - both).sum(0) < 1 + 1e-3).all()
 
 
+def test_every_language_fills_its_sample(spark):
+    """Neither many copies of one text nor a few very long texts leave a language without a model."""
+    copies = [("copy " * 400, "copied")] * 500 + [(" ".join(prose(s, 10)), "copied") for s in range(5)]
+    long = [(" ".join(prose(s, 40_000)), "long") for s in range(2)]
+    models = language.train(spark.createDataFrame([*copies, *long], "text string, lang string"), sample_bytes=3000)
+    assert models.langs == ["copied", "long"]
+    # A language that has less than a sample gives all: each of its texts takes few bits.
+    texts = sorted({t for t, lang in copies})
+    got = language.identify(spark.createDataFrame([(t,) for t in texts], "text string"), models).collect()
+    assert all(r.lang_pred == "copied" and r.bits_per_byte < 3 for r in got)
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     got = language.identify(spark.createDataFrame([("abc",)], "text string"), language.train(empty)).collect()

@@ -20,8 +20,14 @@ MOST_BITS_PER_BYTE = 8.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out texts without letters and texts that are in no language of the corpus."""
-    found = language.identify(docs, language.train(docs))
+    """Leave out texts without letters and texts that are in no language of the corpus.
+
+    If no document has a language, none can be told apart, and every text with a letter stays.
+    """
+    models = language.train(docs)
+    if not models.langs:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, models)
     return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("bits_per_byte") < MOST_BITS_PER_BYTE)).select(*docs.columns)
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from rollcraft.llm import jaccard_join, language, multiset_hash, phrase_index, sentence_pieces, shards
 
 SCHEMA = "doc_id long, text string, region string, segment int"
@@ -140,6 +141,14 @@ def test_nothing_to_learn_from(spark):
     assert [(r.lang_pred, r.score) for r in got] == [("und", 0.0)]
 
 
+def test_a_corpus_without_languages_keeps_its_texts(spark):
+    rows = [(1, "some text", None), (2, "ж", None), (3, "12 :-)", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_edit_report(spark, texts):
     got = {r.doc_id: r for r in multiset_hash.edit_report(documents(spark, texts)).collect()}
     plain = [t or "" for t in texts]

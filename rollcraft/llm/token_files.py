@@ -2,7 +2,7 @@
 
 A flat token file is nothing but token ids of a fixed width, one after another, with
 an end-of-document id behind each document and no index.  Each file is cut into
-blocks, which are searched for that id as arrays; a running maximum over the blocks
+blocks, which are dealt over all tasks and searched for that id as arrays; a running maximum over the blocks
 of a file then tells where the document that ends first in a block began.
 """
 
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 20
+#: Blocks that a task reads, one after another, when there are enough for all cores.
+TASK_BLOCKS = 64
 _BLOCKS = "file string, block int, docs array<struct<first: long, end: long>>"
 
 
@@ -36,24 +38,43 @@ def token_counts(spark: SparkSession, path: str, end_id: int, width: int = 2) ->
 
     `place` counts the documents of a file from 0, `first` is the position of the
     first token in the file, and `n_tokens` leaves out the end id.  Tokens behind the last end id
-    are a document too.  A file may have up to 2 GB, which is what Spark reads as
-    one value.
+    are a document too.  Files of a mounted file system (`file:`) may have any size: each task
+    reads its own blocks.  Python can't open those of other stores, so Spark reads each as one
+    value there, of up to 2 GB.
     """
-    kind = np.dtype(f"<u{width}")
+    kind, size = np.dtype(f"<u{width}"), BLOCK_TOKENS
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def searched(name: str, k: int, tokens: np.ndarray, is_last: bool) -> pa.RecordBatch:
+        ends = np.flatnonzero(tokens == end_id) + k * size
+        if is_last and tokens[-1] != end_id:
+            ends = np.append(ends, k * size + len(tokens))
+        # Where the first document began is known only with the blocks before.
+        spans = pa.StructArray.from_arrays([pa.array(np.concatenate(([-1], ends[:-1] + 1))[: len(ends)]), pa.array(ends)], ["first", "end"])
+        return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([k], pa.int32()), pa.ListArray.from_arrays([0, len(ends)], spans)], names=["file", "block", "docs"])
+
+    def from_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, k, is_last in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                with open(name.removeprefix("file:"), "rb") as file:
+                    file.seek(k * size * width)
+                    yield searched(name, k, np.frombuffer(file.read(-1 if is_last else size * width), kind), is_last)
+
+    def from_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*batch.columns, strict=True):
                 tokens = np.frombuffer(content.as_buffer(), kind)
-                for k, at in enumerate(range(0, len(tokens), BLOCK_TOKENS)):
-                    ends = np.flatnonzero(tokens[at : at + BLOCK_TOKENS] == end_id) + at
-                    if at + BLOCK_TOKENS >= len(tokens) and tokens[-1] != end_id:
-                        ends = np.append(ends, len(tokens))
-                    # Where the first document began is known only with the blocks before.
-                    spans = pa.StructArray.from_arrays([pa.array(np.concatenate(([-1], ends[:-1] + 1))[: len(ends)]), pa.array(ends)], ["first", "end"])
-                    yield pa.RecordBatch.from_arrays([pa.array([name.as_py()]), pa.array([k], pa.int32()), pa.ListArray.from_arrays([0, len(ends)], spans)], names=["file", "block", "docs"])
-
-    found = spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(blocks, _BLOCKS)
+                for k, at in enumerate(range(0, len(tokens), size)):
+                    yield searched(name.as_py(), k, tokens[at : at + size], at + size >= len(tokens))
+
+    files = spark.read.format("binaryFile").load(path)
+    n_blocks = F.ceil(F.col("length") / (size * width)).cast("int")
+    total, name = files.select("path", n_blocks.alias("n")).agg(F.sum("n"), F.min("path")).first()
+    if name and name.startswith("file:"):
+        blocks = files.filter("length > 0").select("path", n_blocks.alias("n")).select("path", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block"), "n")
+        tasks = max(min(total, spark.sparkContext.defaultParallelism), -(-total // TASK_BLOCKS), 1)
+        found = blocks.select("path", "block", (F.col("block") == F.col("n") - 1).alias("is_last")).repartition(tasks).mapInArrow(from_ranges, _BLOCKS)
+    else:
+        found = files.select("path", "content").mapInArrow(from_values, _BLOCKS)
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.select(
         "file", "docs", F.coalesce(F.max(F.array_max("docs.end")).over(earlier) + 1, F.lit(0)).alias("begin"), F.coalesce(F.sum(F.size("docs")).over(earlier), F.lit(0)).alias("before"),

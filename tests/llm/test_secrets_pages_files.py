@@ -154,3 +154,15 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
     got = token_files.token_counts(spark, f"{tmp_path}/tokens", 50256).orderBy("place").collect()
     assert [r.n_tokens for r in got] == [*sizes, 0]
     assert [r.first for r in got] == [sum(sizes[:k]) + k for k in range(len(sizes) + 1)]
+
+
+def test_token_file_over_2_gb(spark, tmp_path):
+    # A sparse file: nearly all of it takes no room on the disk.
+    ends = [5, (1 << 20) - 1, 1 << 20, 1_100_000_000]
+    with open(tmp_path / "large.bin", "wb") as file:
+        for k in ends:
+            file.seek(2 * k)
+            file.write((50256).to_bytes(2, "little"))
+        file.write(bytes(6))
+    got = token_files.token_counts(spark, str(tmp_path), 50256).orderBy("place").collect()
+    assert [(r.first, r.n_tokens) for r in got] == [(a, b - a) for a, b in zip([0, *(k + 1 for k in ends)], [*ends, ends[-1] + 4], strict=True)]

@@ -50,10 +50,14 @@ def text(c: Column | str) -> Column:
     return F.when((t != "") & ~t.isin(*NULL_WORDS), t)
 
 
+def blank_of(t: Column) -> Column:
+    """BLANK of a column already cleaned by TEXT."""
+    return F.when(~F.lower(t).isin(*BLANK_WORDS), t)
+
+
 def blank(c: Column | str) -> Column:
     """BLANK: TEXT, and nan, none, <na>, nat in any case are null too."""
-    t = text(c)
-    return F.when(~F.lower(t).isin(*BLANK_WORDS), t)
+    return blank_of(text(c))
 
 
 def integer_of(t: Column) -> Column:
@@ -147,14 +151,9 @@ def title_case(c: Column | str) -> Column:
     return title_of(text(c))
 
 
-def whole_number_of(b: Column) -> Column:
-    """Whole-number text of a column already cleaned by BLANK (221.0 -> 221)."""
-    return F.when(b.rlike(r"^[+-]?[0-9]+\.0+$"), F.regexp_replace(b, r"\.0+$", "")).otherwise(b)
-
-
-def whole_number_text(c: Column | str) -> Column:
-    """BLANK, and a whole number written with a zero fraction loses it (221.0 -> 221)."""
-    return whole_number_of(blank(c))
+def plain_number_of(b: Column) -> Column:
+    """Whole numbers without leading zeros or a zero fraction (007.0 -> 7); other text stays."""
+    return F.regexp_replace(b, r"^(?:\+|(-))?0*([0-9]+?)(?:\.0*)?$", "$1$2")
 
 
 def collapse_spaces(c: Column | str) -> Column:

@@ -181,47 +181,52 @@ def clean_secured_roll(raw: DataFrame, roll_year: int = 2026, year_column: str |
 
 
 def clean_unsecured_roll(raw: DataFrame, roll_year: int = 2026) -> DataFrame:
-    """Raw unsecured roll (45 named columns) -> typed 40-column roll of accounts."""
+    """Raw unsecured roll (45 named columns) -> typed 40-column roll of accounts.
+
+    Numbers that a spreadsheet turned into floats lose their '.0' (codes, ZIPs, PO
+    boxes).  Streets, units and addresses are put together from their parts, without
+    parts that say nan, none, <na> or nat; house numbers are plain there ('007.0' is '7').
+    """
     checked = require_exact(drop_unnamed(trim_headers(raw)), UNSECURED_COLUMNS, "unsecured roll")
-    # Every cell cleaned once by the BLANK rule, then typed by name.
-    df = checked.select(*[c.blank(F.col(x)).alias(x) for x in UNSECURED_COLUMNS], *carry_order(checked))
-    street_parts = F.concat_ws(" ", *[F.col(x) for x in ("SITUS_PRE_DIR", "SITUS_STREET", "SITUS_SUFFIX", "SITUS_POST_DIR")])
-    df = df.select("*", street_text(c.whole_number_of(F.col("SITUS_ST_NUMB")), street_parts).alias("_street"))
+    # Every cell cleaned once by the TEXT rule, then typed by name.
+    df = checked.select(*[c.text(F.col(x)).alias(x) for x in UNSECURED_COLUMNS], *carry_order(checked))
     r = F.col
 
-    def b(x: Column) -> Column:
-        return x
+    def words(*names: str, number: str | None = None) -> Column:
+        parts = [c.plain_number_of(c.blank_of(r(number)))] if number else []
+        return F.concat_ws(" ", *parts, *[c.blank_of(r(x)) for x in names])
+
+    street = words("SITUS_PRE_DIR", "SITUS_STREET", "SITUS_SUFFIX", "SITUS_POST_DIR")
+    df = df.select("*", street_text(c.plain_number_of(c.blank_of(r("SITUS_ST_NUMB"))), street).alias("_street"))
     money = {
         "land_value": "LAND_VALUE", "improvement_value": "IMP_VALUE", "fixture_value": "FIXT_VALUE",
         "personal_property_value": "PPROP_VALUE", "boat_value": "BOAT_VALUE", "aircraft_value": "ACFT_VALUE",
         "homeowner_exemption": "HO_EX", "church_exemption": "CHURCH_EX", "vet_exemption": "VET_EX",
     }
     texts = {
-        "tax_rate_area": "TRA", "dba_name": "DBA_NAME", "care_of": "CARE_OF", "situs_city": "SITUS_CITY",
-        "situs_state": "SITUS_STATE", "situs_zip": "SITUS_ZIP", "mail_city": "MAIL_CITY",
-        "mail_state": "MAIL_STATE", "mail_zip": "MAIL_ZIP", "mail_po_box": "MAIL_PO_BOX",
-        "boat_number": "BOAT_NUM", "aircraft_number": "ACFT_NUM", "is_secured": "IS_SECURED",
+        "tax_rate_area": "TRA", "situs_state": "SITUS_STATE", "mail_state": "MAIL_STATE",
+        "boat_number": "BOAT_NUM", "aircraft_number": "ACFT_NUM",
         "parsu": "PARSU", "mapb": "MAPB", "pg": "PG", "pcl": "PCL", "psub": "PSUB",
     }
-    street = F.concat_ws(" ", *[b(r(x)) for x in ("SITUS_PRE_DIR", "SITUS_STREET", "SITUS_SUFFIX", "SITUS_POST_DIR")])
-    street = F.when(street != "", street)
-    unit = F.concat_ws(" ", b(r("SITUS_UNIT_IND")), b(r("SITUS_UNIT_NUMB")))
-    mail = F.concat_ws(" ", *[b(r(x)) for x in (
-        "MAIL_ST_NUMB", "MAIL_PRE_DIR", "MAIL_STREET", "MAIL_POST_DIR", "MAIL_SUFFIX", "MAIL_UNIT_IND", "MAIL_UNIT_NUMB")])
-    number = c.whole_number_of(r("SITUS_ST_NUMB"))
-    apn = parcel_id([b(r(p)) for p in ("MAPB", "PG", "PCL", "PSUB", "PARSU")], UNSECURED_APN_WIDTHS)
+    names = {"dba_name": "DBA_NAME", "care_of": "CARE_OF", "situs_city": "SITUS_CITY", "mail_city": "MAIL_CITY"}
+    numbers = {
+        "class_code": "CLASS_CODE", "situs_number": "SITUS_ST_NUMB", "situs_zip": "SITUS_ZIP",
+        "mail_zip": "MAIL_ZIP", "mail_po_box": "MAIL_PO_BOX", "is_secured": "IS_SECURED",
+    }
+    unit = words("SITUS_UNIT_IND", "SITUS_UNIT_NUMB")
+    mail = words("MAIL_PRE_DIR", "MAIL_STREET", "MAIL_POST_DIR", "MAIL_SUFFIX", "MAIL_UNIT_IND", "MAIL_UNIT_NUMB", number="MAIL_ST_NUMB")
     typed = df.select(
         *carry_order(df),
         *[_a(c.integer_of(r(src)), name) for name, src in money.items()],
-        *[_a(b(r(src)), name) for name, src in texts.items()],
-        _a(c.whole_number_of(r("CLASS_CODE")), "class_code"),
-        _a(number, "situs_number"),
+        *[_a(r(src), name) for name, src in texts.items()],
+        *[_a(c.title_of(r(src)), name) for name, src in names.items()],
+        *[_a(F.regexp_replace(r(src), r"\.0$", ""), name) for name, src in numbers.items()],
         _a(F.lit(COUNTY), "county"),
         _a(F.lit("unsecured"), "roll_type"),
         _a(F.lit(roll_year).cast("long"), "roll_year"),
         _a(F.lit(roll_year).cast("long"), "assessment_year"),
-        _a(apn, "apn"),
-        _a(c.title_of(street), "situs_street"),
+        _a(parcel_id([r(p) for p in ("MAPB", "PG", "PCL", "PSUB", "PARSU")], UNSECURED_APN_WIDTHS), "apn"),
+        _a(c.title_of(F.when(street != "", street)), "situs_street"),
         _a(F.when(unit != "", unit), "situs_unit"),
         _a(assemble_address(map_street_tokens(r("_street")), r("SITUS_CITY"), r("SITUS_STATE"), r("SITUS_ZIP")), "address"),
         _a(c.title_of(F.when(mail != "", mail)), "mail_address"),

@@ -68,8 +68,9 @@ def test_title_and_strip_agree_with_python(spark, values):
     assert got == want
 
 
-def test_whole_number_text(spark):
-    assert _one(spark, c.whole_number_text, ["221.0", "20.00", "12A", "1.5", "nan", "007"]) == ["221", "20", "12A", "1.5", None, "007"]
+def test_plain_numbers(spark):
+    given = ["221.0", "20.00", "12A", "1.5", None, "007", "007.0", "000", "0.0", "100", "+5", "-05", "7 1/2", ""]
+    assert _one(spark, c.plain_number_of, given) == ["221", "20", "12A", "1.5", None, "7", "7", "0", "0", "100", "5", "-5", "7 1/2", ""]
 
 
 def test_sum_present(spark):

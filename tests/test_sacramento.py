@@ -64,6 +64,29 @@ def test_unsecured_golden_row_ignores_unnamed_column(spark):
     assert r.mail_address is None and r.assessment_year == 2026
 
 
+def test_unsecured_names_numbers_and_addresses(spark):
+    rows = sac.clean_unsecured_roll(unsecured(spark, [
+        {"DBA_NAME": "O'BRIEN 2ND MARINE", "CARE_OF": "jo PEÑA", "SITUS_CITY": "RANCHO cordova", "MAIL_CITY": "ELK GROVE",
+         "CLASS_CODE": "20.0", "SITUS_ST_NUMB": "007.0", "SITUS_ZIP": "95811.0", "MAIL_ZIP": "95814-1234", "MAIL_PO_BOX": "12.00",
+         "IS_SECURED": "0.0", "TRA": "03005.0", "SITUS_STREET": "k", "SITUS_SUFFIX": "street", "SITUS_PRE_DIR": "nat",
+         "SITUS_STATE": "ca", "MAIL_ST_NUMB": "84.0", "MAIL_STREET": "OAK", "MAIL_UNIT_IND": "NONE", "MAIL_UNIT_NUMB": "3",
+         "SITUS_UNIT_IND": "APT", "SITUS_UNIT_NUMB": "<NA>", "BOAT_VALUE": "1,000", "HO_EX": "7000"},
+        # Words for a blank count as blank only where texts are put together.
+        {"SITUS_ST_NUMB": "None", "SITUS_STREET": "J", "MAIL_ST_NUMB": "NAT", "MAIL_STREET": "none", "BOAT_NUM": "none",
+         "MAPB": "NAN", "PG": "1", "PCL": "1", "PSUB": "1", "PARSU": "1"},
+        {"SITUS_ST_NUMB": "nat", "SITUS_STREET": "nat"},
+    ])).collect()
+    r, blank, none = rows
+    assert (r.dba_name, r.care_of, r.situs_city, r.mail_city) == ("O'Brien 2Nd Marine", "Jo Peña", "Rancho Cordova", "Elk Grove")
+    assert (r.class_code, r.situs_number, r.situs_zip, r.mail_zip, r.mail_po_box, r.is_secured) == ("20", "007", "95811", "95814-1234", "12.00", "0")
+    assert (r.tax_rate_area, r.situs_state, r.situs_street, r.situs_unit) == ("03005.0", "ca", "K Street", "APT")
+    assert r.address == "7 K ST, RANCHO CORDOVA, CA 95811" and r.mail_address == "84 Oak 3"
+    assert r.total_assessed_value == 1000 and r.apn is None
+    assert blank.address == "J" and blank.mail_address is None and blank.boat_number == "none"
+    assert blank.situs_number is None and blank.apn == "NAN-0001-001-0001-0001"
+    assert none.address is None and none.situs_street is None and none.situs_number == "nat"
+
+
 def test_characteristics_first_row_per_key(spark):
     cols = ["PARCEL_NUMBER", *sac.CHARACTERISTICS_TEXT.values(), *sac.CHARACTERISTICS_REAL.values(), *sac.CHARACTERISTICS_INTEGER.values()]
     df = raw(spark, cols, [

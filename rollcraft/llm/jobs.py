@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import html_text, jaccard_join, language, multiset_hash, phrase_index, secret_scan, sentence_pieces, shards
+from . import collocations, html_text, jaccard_join, language, multiset_hash, phrase_index, repeated_lines, secret_scan, sentence_pieces, shards
 
 SHARDS = 8
 
@@ -65,3 +65,13 @@ def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread the documents over eight shards of nearly equal size, equal texts together."""
     placed = shards.into_shards(_table(spark, tables_dir, "documents"), SHARDS)
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that ten documents or more have, dropped everywhere."""
+    return repeated_lines.line_report(_table(spark, tables_dir, "documents"))

@@ -20,16 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sentence_pieces import ragged
 from .storage import stored
-from .words import mixed, text_slices, words_of
+from .words import BASE, mixed, text_slices, words_of
 
 #: Characters that end a piece; no phrase goes across them.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 IN_WORD = np.array([b not in b" \t" + PIECE_ENDS for b in range(256)])
 PIECE_END = np.array([b in PIECE_ENDS for b in range(256)])
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 LONGEST = 3
-#: Bytes of text whose suffixes one task sorts; more need more memory (about 15 bytes each) and fewer tasks.
-TEXT_BYTES_PER_TASK = 16 << 20
+#: Bytes of text whose suffixes one task sorts; each takes about 20 bytes of memory.
+TEXT_BYTES_PER_TASK = 8 << 20
 KEYS = ("lang", "w1", "w2", "w3")
 SUFFIX = "lang string, w1 long, w2 long, w3 long, n long, word string"
 UNKNOWN_LANGUAGE = "und"
@@ -55,16 +57,21 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             third = np.zeros(len(words), np.int64)
             third[:-1] = np.where(same_piece, second[1:], 0)
             lang = codes[row + first]
-            order = np.lexsort((third, second, words, lang))
+            # One sort puts equal suffixes together, but for rare ties of the shortened hashes, which only leave a count in two.
+            lead, rest = (mixed(a.view(np.uint64) + b.view(np.uint64) * np.uint64(BASE)) for a, b in ((words, lang.astype(np.int64)), (second, third)))
+            order = np.argsort(lead >> np.uint64(32) << np.uint64(32) | rest >> np.uint64(32))
             columns = [c[order] for c in (lang, words, second, third)]
             changed = [np.concatenate(([True], c[1:] != c[:-1])) for c in columns]
             new_word = changed[0] | changed[1]
             own = np.flatnonzero(new_word | changed[2] | changed[3])
-            text = data.tobytes()
-            spelled = [text[start[k] : end[k]].lower().decode() if new else None for k, new in zip(order[own], new_word[own], strict=True)]
+            spelled, new_word = order[own], new_word[own]
+            sizes = np.where(new_word, end[spelled] - start[spelled], 0)
+            text = LOWER[data[ragged(start[spelled], sizes)]]
+            ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+            names = pa.StringArray.from_buffers(len(own), pa.py_buffer(ends), pa.py_buffer(text), pa.array(new_word).buffers()[1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(langs[columns[0][own]].tolist(), pa.string()), *(pa.array(c[own]) for c in columns[1:]),
-                 pa.array(np.diff(own, append=len(order))), pa.array(spelled, pa.string())], names=[*KEYS, "n", "word"])
+                 pa.array(np.diff(own, append=len(order))), names], names=[*KEYS, "n", "word"])
 
 
 def frequent_groups(columns: list[np.ndarray], weights: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -74,13 +81,13 @@ def frequent_groups(columns: list[np.ndarray], weights: np.ndarray, least: int)
     its own.  A 0 ends a row: it agrees with nothing.
     """
     random = np.random.default_rng(1)
-    rows, sizes = np.arange(len(weights)), np.array([len(weights)])
+    rows, sizes = np.arange(len(weights), dtype=np.int32), np.array([len(weights)])
     for depth, column in enumerate(columns, 1):
         goes_on = column[rows] != 0 if depth > 1 else np.ones(len(rows), bool)
         part = np.repeat(np.arange(len(sizes)), sizes)[goes_on]
         rows, sizes = rows[goes_on], np.bincount(part, minlength=len(sizes))
         sizes = sizes[sizes > 0]
-        equal_rows, equal_sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        equal_rows, equal_sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         while len(rows):
             starts = np.cumsum(sizes) - sizes
             keys, own = column[rows], weights[rows]
@@ -105,22 +112,32 @@ def frequent_groups(columns: list[np.ndarray], weights: np.ndarray, least: int)
 def _counter(least: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts of the frequent phrases of a range of suffixes, and of what its first and last suffix begin with."""
-        table = pa.Table.from_batches(list(batches)) if (batches := [b for b in batches if len(b)]) else None
-        if table is None:
+        parts, words, n_langs = [], [], {}
+        for batch in batches:
+            lang = batch["lang"].dictionary_encode()
+            own = np.array([n_langs.setdefault(x, len(n_langs)) for x in lang.dictionary.to_pylist()], np.int64)[lang.indices.to_numpy()]
+            spelled = batch["word"].is_valid().to_numpy(zero_copy_only=False)
+            words.append((own[spelled], batch["w1"].to_numpy()[spelled], batch["word"].filter(pa.array(spelled))))
+            parts.append([own, *(batch[k].to_numpy().copy() for k in (*KEYS[1:], "n"))])
+        if not sum(len(p[0]) for p in parts):
             return
-        langs, codes = np.unique(table["lang"].to_numpy(), return_inverse=True)
-        columns = [codes.astype(np.int64), *(table[k].to_numpy() for k in KEYS[1:])]
-        weights = table["n"].to_numpy()
-        spelled = np.flatnonzero(table["word"].is_valid().to_numpy())
-        words = table["word"].take(pa.array(spelled)).to_pylist()
-        names = dict(zip(zip(columns[0][spelled].tolist(), columns[1][spelled].tolist(), strict=True), words, strict=True))
-        del table
+        *columns, weights = (np.concatenate([p.pop(0) for p in parts]) for _ in range(len(KEYS) + 1))
+        # Numbers of languages in the order of their names, as in the ranges.
+        langs, order = np.unique(np.array(list(n_langs), object), return_inverse=True)
+        columns[0] = order[columns[0]]
+
+        def by_word(lang: np.ndarray, word: np.ndarray) -> np.ndarray:
+            return word ^ (lang + 1) * (BASE >> 1)
+
+        spelled = by_word(order[np.concatenate([w[0] for w in words])], np.concatenate([w[1] for w in words]))
+        sorted_words = np.argsort(spelled)
+        spelled, names = spelled[sorted_words], pa.concat_arrays([w[2] for w in words]).take(pa.array(sorted_words))
         found = list(frequent_groups(columns, weights, least))
         ends = {}
-        for end in (min, max):
+        for end in (np.min, np.max):
             same, prefix = np.ones(len(weights), bool), ()
             for depth, column in enumerate(columns, 1):
-                value = end(column[same].tolist()) if depth == 1 else end(column[same])
+                value = end(column[same])
                 same = same & (column == value)
                 prefix += (int(value),)
                 if depth > 1 and not value:
@@ -129,10 +146,14 @@ def _counter(least: int):
                     ends[prefix] = depth, np.flatnonzero(same)[:1], np.array([total])
         for depth, rows, totals in [*found, *ends.values()]:
             own = [c[rows] for c in columns[:depth]]
-            text = [names.get(k) for k in zip(own[0].tolist(), own[1].tolist(), strict=True)] if depth == 2 else [None] * len(rows)
+            text = pa.nulls(len(rows), pa.string())
+            if depth == 2 and len(names):
+                # The suffixes that have the word as text may all be in the task before.
+                at = np.minimum(np.searchsorted(spelled, by_word(*own)), len(names) - 1)
+                text = names.take(pa.array(at, mask=spelled[at] != by_word(*own)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(langs[own[0]].tolist(), pa.string()), *(pa.array(c) for c in own[1:]), *[pa.nulls(len(rows), pa.int64())] * (len(KEYS) - depth),
-                 pa.array(totals), pa.array(text, pa.string())], names=[*KEYS, "n", "word"])
+                 pa.array(totals), text], names=[*KEYS, "n", "word"])
 
     return count
 

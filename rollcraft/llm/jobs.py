@@ -45,9 +45,8 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
     """Token ids of each document and whether they decode to its text; the model is piece_bpe_32k.model in TOKENIZER_DIR by default."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = sentence_pieces.decode(sentence_pieces.encode(docs, model_file), model_file, into="decoded")
-    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", (F.col("decoded") == F.translate("text", sentence_pieces.SPACE, " ")).alias("restored"))
+    found = sentence_pieces.encode_and_check(_table(spark, tables_dir, "documents").select("doc_id", "text"), model_file)
+    return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "restored")
 
 
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
+from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,14 +31,17 @@ ASSIGN_HINT = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCI
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-URL_STRETCH = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+RUN = re.compile(r"\S+")
 URL_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE_STRETCH = re.compile(r"(?:[^\s\\]*\\u[0-9A-Fa-f]{4})+[^\s\\]*")
 UNICODE_ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64_STRETCH = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Base64 over several lines, which may be indented or quoted.
 BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+(?:\r\n?|\n)[ \t>]*+[A-Za-z0-9+/_-]++)+={0,2}")
 BASE64_DIGITS = re.compile(r"[A-Za-z0-9+/_-]+")
+#: Text inside bytes that are otherwise none: UTF-8 without control characters, long enough not to stand there by chance.
+TEXT_IN_BYTES = re.compile(rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}){12,}")
+#: How the digits of gzip and zlib data begin, behind the end of a name or path.
+PACKED_BEHIND_NAME = re.compile(r"(?<=[/_-])(?:H4sI|e[A-P])")
 #: A compressed layer is read up to this many characters; what follows is reported as an `unread` span.
 MOST_EXPANDED = 1 << 26
 
@@ -55,11 +60,24 @@ class Layer:
     """Decoded text; character k stands for the characters from starts[k] to ends[k] of the original text."""
 
     text: str
-    starts: list[int] | range
-    ends: list[int] | range
+    starts: Sequence[int]
+    ends: Sequence[int]
     depth: int
 
 
+class Same(Sequence):
+    """One number, many times."""
+
+    def __init__(self, value: int, size: int):
+        self.value, self.size = value, size
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, at):
+        return Same(self.value, len(range(self.size)[at])) if isinstance(at, slice) else self.value
+
+
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
     """(kind, start, end) of the secrets that stand in a text as it is."""
     if ASSIGN_HINT.search(text):
@@ -74,20 +92,22 @@ def _unescaped(layer: Layer, start: int, end: int, escape: re.Pattern, decode) -
 
     Escapes that stand for no text stay as they are; None if there are no others.
     """
-    text, starts, ends, at = [], [], [], start
+    text, starts, ends, at = [], array("q"), array("q"), start
     for m in escape.finditer(layer.text, start, end):
         here = m.start()
         for size, plain in decode(m[0]):
             if plain is not None:
                 text += layer.text[at:here], plain
                 for a, b, n in ((at, here, here - at), (here, here + size, len(plain))):
-                    starts += (layer.starts[a + k * (b - a) // n] for k in range(n))
-                    ends += (layer.ends[a + max((k + 1) * (b - a) // n, 1) - 1] for k in range(n))
+                    starts.extend(layer.starts[a + k * (b - a) // n] for k in range(n))
+                    ends.extend(layer.ends[a + max((k + 1) * (b - a) // n, 1) - 1] for k in range(n))
                 at = here + size
             here += size
     if not text:
         return None
-    return Layer("".join([*text, layer.text[at:end]]), [*starts, *layer.starts[at:end]], [*ends, *layer.ends[at:end]], layer.depth + 1)
+    starts.extend(layer.starts[at:end])
+    ends.extend(layer.ends[at:end])
+    return Layer("".join([*text, layer.text[at:end]]), starts, ends, layer.depth + 1)
 
 
 def _percent(run: str) -> Iterator[tuple[int, str | None]]:
@@ -110,39 +130,42 @@ def _readable(data: bytes) -> str | None:
 
 
 def _expanded(data: bytes) -> tuple[bytes, bool] | None:
-    """(gzip or zlib content, whether more follows)."""
+    """(content of all gzip members or of zlib data, whether more follows)."""
     if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0):
         return None
-    reader = zlib.decompressobj(47)
-    try:
-        return reader.decompress(data, MOST_EXPANDED), bool(reader.unconsumed_tail)
-    except zlib.error:
-        return None
+    out, total = [], 0
+    while data and total < MOST_EXPANDED:
+        reader = zlib.decompressobj(47)
+        try:
+            out.append(reader.decompress(data, MOST_EXPANDED - total))
+        except zlib.error:
+            break
+        total += len(out[-1])
+        data = reader.unconsumed_tail or reader.unused_data
+    return (b"".join(out), total >= MOST_EXPANDED and bool(data)) if out else None
 
 
-def _from_base64(layer: Layer, lines: list[tuple[int, int]], spans: set[Span]) -> Layer | None:
-    """What the digits of one or more lines, given by start and end, stand for together."""
-    code = "".join(layer.text[a:b] for a, b in lines).rstrip("=").translate(str.maketrans("-_", "+/"))
-    try:
-        data = base64.b64decode(code + "=" * (-len(code) % 4), validate=True)
-    except binascii.Error:
-        return None
-    where = layer.starts[lines[0][0]], layer.ends[lines[-1][1] - 1]
-    compressed = False
-    while inner := _expanded(data):
+def _unpacked(data: bytes, where: tuple[int, int], depth: int, spans: set[Span]) -> Layer | None:
+    """What compressed data holds, through all its layers; None if it isn't compressed.
+
+    Data that unpacks to what was there before is a cycle and ends the way down.
+    """
+    known: set[bytes] = set()
+    while (digest := hashlib.sha256(data).digest()) not in known and (inner := _expanded(data)):
+        known.add(digest)
         data, more = inner
-        compressed = True
         if more:
-            spans.add(Span("unread", *where, layer.depth + 1))
+            spans.add(Span("unread", *where, depth))
             break
-    text = _readable(data) if not compressed else data.decode(errors="replace")
-    if text is None:
+    if not known:
         return None
-    if compressed:
-        return Layer(text, [where[0]] * len(text), [where[1]] * len(text), layer.depth + 1)
-    # Byte k comes from the digits at 4 k / 3.
-    digits = range(*lines[0]) if len(lines) == 1 else [k for a, b in lines for k in range(a, b)]
-    starts, ends, at = [], [], 0
+    text = data.decode(errors="replace")
+    return Layer(text, Same(where[0], len(text)), Same(where[1], len(text)), depth)
+
+
+def _placed(layer: Layer, text: str, digits: Sequence[int], at: int = 0) -> Layer:
+    """A layer of text that starts with byte `at` of what the digits stand for; byte k comes from the digits at 4 k / 3."""
+    starts, ends = array("q"), array("q")
     for c in text:
         n = len(c.encode())
         starts.append(layer.starts[digits[at * 4 // 3]])
@@ -151,6 +174,43 @@ def _from_base64(layer: Layer, lines: list[tuple[int, int]], spans: set[Span]) -
     return Layer(text, starts, ends, layer.depth + 1)
 
 
+def _decoded(code: str) -> bytes | None:
+    code = code.rstrip("=").translate(str.maketrans("-_", "+/"))
+    try:
+        return base64.b64decode(code + "=" * (-len(code) % 4), validate=True)
+    except binascii.Error:
+        return None
+
+
+def _from_base64(layer: Layer, lines: list[tuple[int, int]], spans: set[Span]) -> Layer | None:
+    """What the digits of one or more lines, given by start and end, stand for together."""
+    data = _decoded("".join(layer.text[a:b] for a, b in lines))
+    if data is None:
+        return None
+    packed = _unpacked(data, (layer.starts[lines[0][0]], layer.ends[lines[-1][1] - 1]), layer.depth + 1, spans)
+    if packed or (text := _readable(data)) is None:
+        return packed
+    return _placed(layer, text, range(*lines[0]) if len(lines) == 1 else [k for a, b in lines for k in range(a, b)])
+
+
+def _base64_in(layer: Layer, start: int, end: int, spans: set[Span]) -> Iterator[Layer]:
+    """What a stretch of digits stands for, or texts and compressed data in it if it begins with a name or path."""
+    if whole := _from_base64(layer, [(start, end)], spans):
+        yield whole
+        return
+    code = layer.text[start:end].rstrip("=")
+    for skipped in range(4):
+        # One digit alone can't end a code.
+        own = code[skipped : len(code) - ((len(code) - skipped) % 4 == 1)]
+        for m in TEXT_IN_BYTES.finditer(_decoded(own) or b""):
+            yield _placed(layer, m[0].decode(), range(start + skipped, start + skipped + len(own)), m.start())
+    for m in PACKED_BEHIND_NAME.finditer(code):
+        # The first digits tell most names from data.
+        if _expanded(_decoded(code[m.start() : m.start() + 64]) or b"") and (data := _decoded(code[m.start() :])) and (
+                packed := _unpacked(data, (layer.starts[start + m.start()], layer.ends[end - 1]), layer.depth + 1, spans)):
+            yield packed
+
+
 def _wrapped_base64(layer: Layer, spans: set[Span]) -> Iterator[Layer]:
     """Base64 that is broken into lines of one width and a shorter last one.
 
@@ -173,11 +233,12 @@ def _wrapped_base64(layer: Layer, spans: set[Span]) -> Iterator[Layer]:
 
 
 def _layers_in(layer: Layer, spans: set[Span]) -> Iterator[Layer | None]:
-    if "%" in layer.text:
-        yield from (_unescaped(layer, *m.span(), URL_ESCAPE, _percent) for m in URL_STRETCH.finditer(layer.text))
-    if "\\u" in layer.text:
-        yield from (_unescaped(layer, *m.span(), UNICODE_ESCAPE, _unicode) for m in UNICODE_STRETCH.finditer(layer.text))
-    yield from (_from_base64(layer, [m.span()], spans) for m in BASE64_STRETCH.finditer(layer.text))
+    for mark, escape, decode in (("%", URL_ESCAPE, _percent), ("\\u", UNICODE_ESCAPE, _unicode)):
+        if mark in layer.text:
+            # Everything between white space around an escape belongs to it.
+            yield from (_unescaped(layer, *m.span(), escape, decode) for m in RUN.finditer(layer.text) if escape.search(layer.text, *m.span()))
+    for m in BASE64_STRETCH.finditer(layer.text):
+        yield from _base64_in(layer, *m.span(), spans)
     yield from _wrapped_base64(layer, spans)
 
 

@@ -25,7 +25,8 @@ from .words import BASE, BASE_INVERSE, mixed, powers
 SPACE = "\u2581"
 #: Characters of the longest piece that the index finds.
 DEPTH = 16
-SLICE_CHARS = 3 << 20
+#: Texts are encoded in runs of so many characters; longer ones are cut where no piece can cross.
+SLICE_CHARS = 400_000
 #: Longer words are merged one by one with a heap, so that one of them doesn't hold up the others.
 LONG_WORD = 64
 NEVER = np.iinfo(np.int32).max
@@ -74,6 +75,10 @@ class Vocabulary:
         self.text_sizes = np.array([len(t) for t in texts])
         self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         self.text_bytes = np.frombuffer(b"".join(texts), np.uint8)
+        # Other kinds of models and those that rewrite their input need other steps than merges.
+        probe = SPACE + " ".join(p for _, p in long[:: len(long) // 200 + 1]).replace(SPACE, " ") + " \ufb01  x"
+        if encode_batch(self, [probe])[1].tolist() != model.encode(probe[1:]):
+            raise ValueError("the model isn't one of byte-pair merges over unchanged text")
 
 
 def _edges(vocabulary: Vocabulary, numbers: np.ndarray) -> np.ndarray:
@@ -159,13 +164,13 @@ def _merged(vocabulary: Vocabulary, table: np.ndarray, starts: np.ndarray, lengt
 
 
 def encode_batch(vocabulary: Vocabulary, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(number of ids of each text, ids of all texts one after another)."""
-    chars = np.frombuffer("".join(SPACE + t if t else "" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32).copy()
+    """(number of ids of each text, ids of all texts one after another); no piece goes across two texts."""
+    chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).copy()
     if not len(chars):
         return np.zeros(len(texts), np.int64), np.zeros(0, np.int32)
     chars[chars == 32] = ord(SPACE)
     numbers = vocabulary.numbers[chars]
-    ends = np.cumsum([len(t) + 1 if t else 0 for t in texts])
+    ends = np.cumsum([len(t) for t in texts])
     new = np.ones(len(chars), bool)
     new[1:] = ~vocabulary.neighbours[numbers[:-1], numbers[1:]]
     new[ends[ends < len(chars)]] = True
@@ -201,25 +206,57 @@ def encode_batch(vocabulary: Vocabulary, texts: list[str]) -> tuple[np.ndarray,
     return np.diff(totals[np.searchsorted(starts, ends)], prepend=0), ids[ragged(first[word], per_word[word])]
 
 
-def decode_batch(vocabulary: Vocabulary, counts: np.ndarray, ids: np.ndarray) -> list[str]:
-    """The texts of runs of ids; bytes that aren't UTF-8 become replacement characters."""
+def decode_batch(vocabulary: Vocabulary, counts: np.ndarray, ids: np.ndarray, begin: bool = True) -> list[str]:
+    """The texts of runs of ids, without the space that begins each text; bytes that aren't UTF-8 become replacement characters."""
     sizes = vocabulary.text_sizes[ids]
     data = vocabulary.text_bytes[ragged(vocabulary.text_starts[ids], sizes)].tobytes()
     ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum(counts)].tolist()
     texts = (data[a:b].decode(errors="replace") for a, b in zip([0, *ends], ends, strict=False))
-    return [t[1:] if t.startswith(" ") else t for t in texts]
-
-
-def _runs(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of rows with up to `most` characters, or of one larger row."""
-    first = total = 0
-    for k, n in enumerate(sizes):
-        if total and total + n > most:
-            yield first, k
-            first, total = k, 0
-        total += n
-    if first < len(sizes):
-        yield first, len(sizes)
+    return [t[1:] if begin and t.startswith(" ") else t for t in texts]
+
+
+def _cut(vocabulary: Vocabulary, text: str) -> Iterator[str]:
+    """Parts of a text of about SLICE_CHARS characters, cut where no piece can cross; a longer run without such a place stays whole."""
+    start, end = 0, SLICE_CHARS
+    while end < len(text):
+        chars = np.frombuffer(text[start:end].replace(" ", SPACE).encode("utf-32-le", "surrogatepass"), np.uint32)
+        numbers = vocabulary.numbers[chars]
+        places = np.flatnonzero(~vocabulary.neighbours[numbers[:-1], numbers[1:]])
+        if len(places):
+            yield text[start : start + int(places[-1]) + 1]
+            start += int(places[-1]) + 1
+            end = start + SLICE_CHARS
+        else:
+            end += end - start
+    yield text[start:]
+
+
+def _slices(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[tuple[list[int], list[str]]]:
+    """Runs of (row of each part, parts) of a column, each text with the space that begins it; empty texts have no part."""
+    rows, parts, total = [], [], 0
+    for row, value in enumerate(texts):
+        for part in _cut(vocabulary, SPACE + text) if (text := value.as_py()) else ():
+            if total + len(part) > SLICE_CHARS and parts:
+                yield rows, parts
+                rows, parts, total = [], [], 0
+            rows.append(row)
+            parts.append(part)
+            total += len(part)
+    if parts:
+        yield rows, parts
+
+
+def _encoded(vocabulary: Vocabulary, texts: pa.Array, check: bool = False) -> tuple[pa.Array, pa.Array]:
+    """(ids of each text, whether they decode to it); without `check`, nothing is decoded."""
+    counts, restored, ids = np.zeros(len(texts), np.int64), np.ones(len(texts), bool), [np.zeros(0, np.int32)]
+    for rows, parts in _slices(vocabulary, texts):
+        sizes, own = encode_batch(vocabulary, parts)
+        np.add.at(counts, rows, sizes)
+        ids.append(own)
+        if check:
+            same = [a == b.replace(SPACE, " ") for a, b in zip(decode_batch(vocabulary, sizes, own, begin=False), parts, strict=True)]
+            np.logical_and.at(restored, rows, same)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32)), pa.array(np.concatenate(ids))), pa.array(restored)
 
 
 def encode(docs: DataFrame, model_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -233,14 +270,23 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", into: str = "to
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.fill_null("").to_pylist()
-            parts = [encode_batch(sent.value, texts[a:b]) for a, b in _runs([len(t) for t in texts], SLICE_CHARS)]
-            counts = np.concatenate([[0], *[p[0] for p in parts]])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(counts).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *[p[1] for p in parts]])))
+            yield _encoded(sent.value, batch)[0]
 
     return docs.withColumn(into, ids_of(F.col(text)))
 
 
+def encode_and_check(docs: DataFrame, model_file: str, text: str = "text", into: str = "token_ids", restored: str = "restored") -> DataFrame:
+    """As `encode`, and whether the ids decode to the text, a slice at a time; U+2581 counts as the space that the model takes it for."""
+    sent = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
+
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def both_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.StructArray.from_arrays([*_encoded(sent.value, batch, check=True)], ["ids", "restored"])
+
+    return docs.select("*", both_of(F.col(text)).alias("_encoded")).withColumns({into: F.col("_encoded.ids"), restored: F.col("_encoded.restored")}).drop("_encoded")
+
+
 def decode(docs: DataFrame, model_file: str, ids: str = "token_ids", into: str = "text") -> DataFrame:
     """`docs` with the text of each array of ids; null counts as no ids.
 

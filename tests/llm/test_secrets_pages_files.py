@@ -5,7 +5,10 @@ from __future__ import annotations
 import base64
 import gzip
 import json
+import random
+import re
 import urllib.parse
+import zlib
 
 import numpy as np
 import pytest
@@ -78,6 +81,42 @@ def test_base64_over_several_lines(pack, between, after):
         assert whole.end >= text.index(lines[-1])
 
 
+@pytest.mark.parametrize("text", ["x" * 1_000_000 + "%", "文" * 300_000 + "%41", "\\" * 300_000 + "\\u0041" + "%" * 300_000, "/H4sI" * 20_000])
+def test_long_runs_without_white_space_end(text):
+    # Made up; each would take hours if time grew with the square of the length.
+    assert secret_scan.secret_spans(text) == []
+
+
+def test_data_that_unpacks_to_itself_ends(monkeypatch):
+    # Made up: "unpacking" only turns the data round, so the second step is the data again.
+    monkeypatch.setattr(secret_scan, "_expanded", lambda data: (data[::-1], False))
+    assert secret_scan.secret_spans(base64.b64encode(b"some data in a circle").decode()) == []
+
+
+def test_all_members_of_packed_data_are_read():
+    code = base64.b64encode(gzip.compress(b"nothing") + gzip.compress(SECRET.encode())).decode()
+    assert _spans(f"see {code}") == [("assign", code, 1)]
+
+
+@pytest.mark.parametrize("before", ["/api/v1/", "tok-", "a_b_", "https://x.org/q/"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+def test_base64_behind_a_name_or_path(before, pack):
+    code = base64.b64encode(pack(SECRET.encode())).decode().rstrip("=")
+    (span,) = (s for s in secret_scan.secret_spans(f"go {before}{code} on") if s.kind == "assign")
+    assert span.start in range(3 + len(before) - 1, 3 + len(before) + 2) and span.end in range(3 + len(before + code) - 1, 4 + len(before + code))
+
+
+def test_plain_secrets_equal_brute_force():
+    pick = random.Random(2)
+    parts = ["password", "TOKEN", "api_key", "apikey", "=", ": ", '"', "'", " ", "AKIA", "Z9Z9Z9Z9Z9Z9", "0123456789abcdef", "ſecret", "-", "abc", "\n", "é", "x.y/z"]
+    for _ in range(2000):
+        text = "".join(pick.choice(parts) for _ in range(pick.randint(1, 14)))
+        want = [("assign", *m.span()) for m in re.finditer(r"""((?a:(?i:password|passwd|secret|token|api_?key)))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[2]) >= 8]
+        want += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        want += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        assert sorted((s.kind, s.start, s.end) for s in secret_scan.secret_spans(text) if not s.depth) == sorted(want)
+
+
 def test_findings_as_columns(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, f"x {SECRET}"), (3, "plain")], "doc_id long, text string")
     got = {(r.doc_id, r.text): (len(r.secrets), r.redacted_text) for r in secret_scan.find_secrets(docs).collect()}

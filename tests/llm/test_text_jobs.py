@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -219,3 +220,15 @@ def test_pieces_equal_the_library(spark, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     assert [r.token_ids for r in got] == [library.encode(t or "") for t in texts + more]
     assert [r.again for r in got] == [t or "" for t in texts + more]
+
+
+def test_texts_longer_than_a_slice_equal_the_library(spark, texts, monkeypatch):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=model), sentence_pieces.Vocabulary(model)
+    monkeypatch.setattr(sentence_pieces, "SLICE_CHARS", 50)
+    given = [" ".join(t for t in texts if t)[:20_000], None, "a" * 300 + " b", "", "x"]
+    ids, restored = sentence_pieces._encoded(vocabulary, pa.array(given), check=True)
+    assert ids.to_pylist() == [library.encode(t or "") for t in given] and all(restored.to_pylist())
+    got = sentence_pieces.encode_and_check(documents(spark, given), model).orderBy("doc_id").collect()
+    assert [r.token_ids for r in got] == ids.to_pylist() and all(r.restored for r in got)

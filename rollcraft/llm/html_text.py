@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<(/?)([A-Za-z][^\s/>]*)[^<]*\Z""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>|<(/?)([A-Za-z][^\s/>]*)[^<]*\Z""", re.S)
 CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 RAW_TEXT = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "select"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -34,6 +34,10 @@ SURROUNDINGS = re.compile(
     r"comments?|commentlist|replies|reply|disqus|respond|share|sharing|social|related|recommend\w*|widget|pagination|pager|login|search|copyright|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
 #: Those of them that name what stands beside an article also when it is longer than the article.
 OTHER_TEXTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|replies|reply|disqus|respond|related|recommend\w*)(?:$|[\s_-])", re.I)
+#: Inside an article, a name says so with all its parts: `related-posts`, but not `related-data` or `entry-header`.
+WITHIN_ARTICLE = re.compile(
+    r"(?:^|\s)(?:(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscri\w*|sidebar|nav\w*|menu|breadcrumbs?|footer|comments?|commentlist|replies|reply|disqus|respond|"
+    r"share|sharing|social|related|recommend\w*|widget|pagination|pager|login|search|copyright|complementary|contentinfo|list|items?|box|wrap|wrapper|container|area|section|block|posts?|articles?|links?|slot|bar|form|unit|inner|buttons?)(?:[_-]+|(?=\s|$)))+(?=\s|$)", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?。、，！？]")
 
 
@@ -142,7 +146,8 @@ def _surrounding(path: tuple[str, ...], wrappers: set[tuple[str, ...]]) -> bool:
         tag, _, marks = name.partition(" ")
         if tag in NOT_CONTENT or tag == "header" and not inside:
             return True
-        if marks and tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(marks) and path[: k + 1] not in wrappers:
+        named = SURROUNDINGS.search(marks) and (not inside or any(SURROUNDINGS.search(m[0]) for m in WITHIN_ARTICLE.finditer(marks)))
+        if named and tag not in ("html", "body", "article", "main") and path[: k + 1] not in wrappers:
             return True
         inside |= tag in ("article", "main")
     return False
@@ -183,7 +188,7 @@ def main_text(page: str, share: float = 0.25) -> str:
     article they belong to.  Paths with at least `share` of the best smoothed ratio are
     content, and so is everything else in the element that holds most of their text:
     lists, tables and headings.  A page with an article or main element has its content in
-    there.  On other pages, blocks that are mostly links are left out.
+    there.  On other pages, blocks that are mostly links are left out before its first text and after its last.
     """
     blocks = [b for b in blocks_of(page) if b.path[:1] != ("title",)]
     wrappers = _wrappers(blocks)
@@ -199,7 +204,9 @@ def main_text(page: str, share: float = 0.25) -> str:
     smooth = {p: max(r, weighted[p[:-1]] / held[p[:-1]]) for p, r in ratios.items()}
     least = share * max(smooth.values(), default=0)
     root = _content_root([b for b in blocks if smooth[b.path] >= least])
-    return "\n\n".join(b.text for b in blocks if (smooth[b.path] >= least or b.path[: len(root)] == root) and (b.linked < len(b.text) * 0.6 or within))
+    chosen = [b for b in blocks if smooth[b.path] >= least or b.path[: len(root)] == root]
+    plain = [k for k, b in enumerate(chosen) if within or b.linked < len(b.text) * 0.6]
+    return "\n\n".join(b.text for b in chosen[plain[0] : plain[-1] + 1]) if plain else ""
 
 
 def extract(pages: DataFrame, page: str = "html") -> DataFrame:

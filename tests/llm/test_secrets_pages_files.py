@@ -164,6 +164,24 @@ def test_long_comments_are_no_article():
         assert html_text.main_text(page) == html_text.main_text(page.replace("article>", "section>")) == LONG.strip()
 
 
+@pytest.mark.parametrize("part", [
+    '<header class="entry-header"><h1>{}</h1></header>', '<h2 class="section-header">{}</h2>', '<div class="related-data"><table><tr><td>{}</table></div>',
+    '<a href="x"">{}</a>', '<ul><li><a href="/a">{}</a></ul>'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_parts_of_an_article_stay(part, tag):
+    # Outside an article element, names count for what surrounds a text.
+    if tag == "div" and "class" in part:
+        pytest.skip("named as a surrounding")
+    page = f"<body><nav><a href=/>Home</a></nav><{tag}><p>{LONG}{part.format('Eggs and flour')}<p>{LONG}</{tag}><footer>Me</footer></body>"
+    assert " ".join(html_text.main_text(page).split()) == " ".join(f"{LONG} Eggs and flour {LONG}".split())
+
+
+@pytest.mark.parametrize("name", ["ad", "ad-slot", "related-posts", "cookie-notice", "comments", "comment-list", "social share-buttons"])
+def test_surroundings_inside_an_article_go(name):
+    page = f'<body><article><p>{LONG}<div class="{name}"><p>Other words, in short.</div><p>{LONG}</article></body>'
+    assert html_text.main_text(page).split("\n\n") == [LONG.strip()] * 2
+
+
 def test_null_pages(spark):
     got = html_text.extract(spark.createDataFrame([(1, None), (2, PAGE)], "page_id long, html string")).orderBy("page_id").collect()
     assert [bool(r.text) for r in got] == [False, True]

@@ -20,11 +20,11 @@ from .functions.addresses import standard_address
 from .functions.cells import text
 from .functions.codes import land_use_description, route_sacramento, unit_count
 from .functions.keys import SECURED_APN_WIDTHS, match_key, parcel_id
-from .plans import analytics, curate, enrich, history, links, lookup, models, placer, proximity, quality, sacramento, sales
+from .plans import analytics, curate, drift, enrich, history, links, lookup, models, placer, proximity, quality, sacramento, sales
 from .plans import rates as rate_plans
 from .session import materialize, scratch_path
 from .sources.tables import data_columns, raw_table, table_path
-from .streaming.jobs import best_sale_stream, roll_upsert_stream, validation_count_stream, weekly_sales_stream
+from .streaming.jobs import best_sale_stream, roll_upsert_stream, unposted_sale_stream, validation_count_stream, weekly_sales_stream
 
 log = logging.getLogger(__name__)
 
@@ -461,3 +461,17 @@ def stream_roll_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_validation_counts(spark: SparkSession, tables: str) -> DataFrame:
     return validation_count_stream(spark, table_path(tables, "secured_roll"), *_stream_folders(spark, "validation-counts"))
+
+
+def stream_unposted_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Recorded sales that never reached the roll; recordings and roll rows are streamed."""
+    return unposted_sale_stream(spark, table_path(tables, "transfer_list"), table_path(tables, "secured_roll"), *_stream_folders(spark, "unposted-sales"))
+
+
+def delivery_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Value columns of the secured roll that shifted since the year before, from one stored summary a year."""
+    path = scratch_path(spark, "roll-summaries")
+    closed = sacramento.clean_secured_roll(raw_table(spark, tables, "prior_rolls"), year_column=history.YEAR_COLUMN)
+    for roll in (closed, secured(spark, tables)):
+        drift.write_summaries(drift.summarize_years(roll), path)
+    return drift.drift_report(spark, path)

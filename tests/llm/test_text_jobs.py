@@ -232,3 +232,24 @@ def test_texts_longer_than_a_slice_equal_the_library(spark, texts, monkeypatch):
     assert ids.to_pylist() == [library.encode(t or "") for t in given] and all(restored.to_pylist())
     got = sentence_pieces.encode_and_check(documents(spark, given), model).orderBy("doc_id").collect()
     assert [r.token_ids for r in got] == ids.to_pylist() and all(r.restored for r in got)
+
+
+def test_pipeline_stages_leave_all_columns_as_they_are(spark, tmp_path):
+    # The secret is invented for the test; further columns have names that the operators use.
+    own = "text string, doc_id long, lang string, n_chars int, score double, lang_pred string, bits_per_byte double, secrets string, redacted_text string, row string, component_id string, n_hit int"
+    plain = "the cat sat on the mat with a hat and then it ran far away from here "
+    texts = {1: plain, 2: plain, 3: None, 4: "12345", 5: plain + "password=Tr0ub4dor-and-3", 6: "one two three four five six seven eight nine ten eleven"}
+    docs = spark.createDataFrame([(t, k, "en" if k != 6 else None, len(t or ""), 0.25, "x", 7.0, "s", "r", "w", "c", 9) for k, t in texts.items()], own)
+    spark.createDataFrame([("b", "two three four five six seven eight nine ten eleven")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rest = docs.columns[4:]
+    kept = [{1, 2, 5, 6}, {1, 3, 4, 6}, {1, 2, 3, 4, 5}, {1, 2, 3, 4, 5, 6}]
+    for (_, stage), ids in zip(corpus_pipeline.STAGES, kept, strict=False):
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns and dict(got.dtypes) == dict(docs.dtypes)
+        found = {r.doc_id: r for r in got.collect()}
+        assert set(found) == ids
+        assert {tuple(r[c] for c in rest) for r in found.values()} == {(0.25, "x", 7.0, "s", "r", "w", "c", 9)}
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    assert found[5].text == plain + "[SECRET]" and found[5].n_chars == len(found[5].text) and found[3].text is None
+    coded = {r.doc_id: r.n_tokens for r in corpus_pipeline.STAGES[4][1](spark, docs, str(tmp_path)).collect()}
+    assert set(coded) == set(texts) and coded[3] == 0 and coded[1] > 0

@@ -19,6 +19,11 @@ from rollcraft.llm.storage import stored
 MOST_BITS_PER_BYTE = 8.0
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text beside the whole row, which new columns can't overwrite then."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out texts without letters and texts that are in no language of the corpus.
 
@@ -27,8 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     models = language.train(docs)
     if not models.langs:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, models)
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("bits_per_byte") < MOST_BITS_PER_BYTE)).select(*docs.columns)
+    found = language.identify(_packed(docs), models)
+    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("bits_per_byte") < MOST_BITS_PER_BYTE)).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,10 +49,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; all documents stay."""
-    clean = secret_scan.find_secrets(docs).withColumn("text", F.col("redacted_text"))
+    found = secret_scan.find_secrets(_packed(docs))
+    changed = {"text": F.col("redacted_text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        changed["n_chars"] = F.length("redacted_text").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

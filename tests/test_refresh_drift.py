@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rollcraft.plans import drift, refresh
+from rollcraft.plans import curate, drift, refresh
 from rollcraft.sources.sink import write_sorted_parquet
 from rollcraft.sources.tables import with_given_order
 
@@ -50,6 +50,16 @@ def test_refresh_rewrites_only_files_with_changes(spark, tmp_path, change):
     assert rows(refresh.read_refreshed(spark, path, changes), "apn_normalized", "land", "note") == sorted(old, key=repr)
 
 
+def test_a_damaged_file_stops_no_other_source(spark, tmp_path):
+    (tmp_path / "damaged.parquet").write_bytes(b"PAR1 this is no Parquet file PAR1")
+
+    def damaged():
+        return spark.read.schema("apn_normalized string").parquet(str(tmp_path / "damaged.parquet"))
+
+    report = curate.curate_all(spark, {"damaged": damaged, "whole": lambda: spark.createDataFrame([("1",), ("1",)], "apn_normalized string")})
+    assert [tuple(r) for r in report.collect()] == [("damaged", False, None, None), ("whole", True, 2, 1)]
+
+
 def test_drift_of_shifted_and_unchanged_columns(spark, tmp_path):
     pick = random.Random(6)
     amounts = {2024: [pick.randint(0, 10**6) for _ in range(3000)], 2025: [pick.randint(0, 10**6) for _ in range(2000)]}

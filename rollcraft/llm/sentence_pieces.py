@@ -75,10 +75,16 @@ class Vocabulary:
         self.text_sizes = np.array([len(t) for t in texts])
         self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         self.text_bytes = np.frombuffer(b"".join(texts), np.uint8)
-        # Other kinds of models and those that rewrite their input need other steps than merges.
-        probe = SPACE + " ".join(p for _, p in long[:: len(long) // 200 + 1]).replace(SPACE, " ") + " \ufb01  x"
-        if encode_batch(self, [probe])[1].tolist() != model.encode(probe[1:]):
+        #: A text and its ids by the library, to tell models that need other steps than these.
+        self.probe = SPACE + " ".join(p for _, p in long[:: len(long) // 200 + 1]).replace(SPACE, " ") + " \ufb01  x"
+        self.probe_ids = model.encode(self.probe[1:])
+        self.checked = False
+
+    def check(self) -> None:
+        """Fail if the model isn't one of byte-pair merges over unchanged text; done once in each worker."""
+        if not self.checked and encode_batch(self, [self.probe])[1].tolist() != self.probe_ids:
             raise ValueError("the model isn't one of byte-pair merges over unchanged text")
+        self.checked = True
 
 
 def _edges(vocabulary: Vocabulary, numbers: np.ndarray) -> np.ndarray:
@@ -248,6 +254,7 @@ def _slices(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[tuple[list[int]
 
 def _encoded(vocabulary: Vocabulary, texts: pa.Array, check: bool = False) -> tuple[pa.Array, pa.Array]:
     """(ids of each text, whether they decode to it); without `check`, nothing is decoded."""
+    vocabulary.check()
     counts, restored, ids = np.zeros(len(texts), np.int64), np.ones(len(texts), bool), [np.zeros(0, np.int32)]
     for rows, parts in _slices(vocabulary, texts):
         sizes, own = encode_batch(vocabulary, parts)

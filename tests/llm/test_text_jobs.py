@@ -230,6 +230,10 @@ def test_texts_longer_than_a_slice_equal_the_library(spark, texts, monkeypatch):
     given = [" ".join(t for t in texts if t)[:20_000], None, "a" * 300 + " b", "", "x"]
     ids, restored = sentence_pieces._encoded(vocabulary, pa.array(given), check=True)
     assert ids.to_pylist() == [library.encode(t or "") for t in given] and all(restored.to_pylist())
+    other = sentence_pieces.Vocabulary(model)
+    other.ranks = other.ranks.max() - other.ranks
+    with pytest.raises(ValueError, match="merges"):
+        sentence_pieces._encoded(other, pa.array(["x"]))
     got = sentence_pieces.encode_and_check(documents(spark, given), model).orderBy("doc_id").collect()
     assert [r.token_ids for r in got] == ids.to_pylist() and all(r.restored for r in got)
 

@@ -353,10 +353,15 @@ def over_assessed_parcels(spark: SparkSession, tables: str) -> DataFrame:
 
 def parcel_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every parcel's curated row of each roll year, written by year and read back."""
+    return history_with(spark, tables, raw_table(spark, tables, "secured_roll"))
+
+
+def history_with(spark: SparkSession, tables: str, current: DataFrame) -> DataFrame:
+    """The history whose last year is the raw roll `current`."""
     root = scratch_path(spark, "history")
     rates = history.yearly_rates([raw_table(spark, tables, "prior_rate_areas"), raw_table(spark, tables, "rate_areas")], "sacramento")
     history.write_history(
-        history.versions(raw_table(spark, tables, "prior_rolls"), raw_table(spark, tables, "secured_roll"), ROLL_YEAR, rates), root)
+        history.versions(raw_table(spark, tables, "prior_rolls"), current, ROLL_YEAR, rates), root)
     return history.read_history(spark, root)
 
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 BLOCK_TOKENS = 1 << 20
 #: Blocks that a task reads, one after another, when there are enough for all cores.
 TASK_BLOCKS = 64
@@ -32,7 +34,6 @@ def write_token_files(docs: DataFrame, ids: str, end_id: int, path: str, width:
     rows.write.option("encoding", "ISO-8859-1").option("lineSep", end).option("maxRecordsPerFile", docs_per_file).text(path)
 
 
-
 def token_counts(spark: SparkSession, path: str, end_id: int, width: int = 2) -> DataFrame:
     """(file, place, first, n_tokens) of every document in the token files under `path`.
 
@@ -75,9 +76,11 @@ def token_counts(spark: SparkSession, path: str, end_id: int, width: int = 2) ->
         found = blocks.select("path", "block", (F.col("block") == F.col("n") - 1).alias("is_last")).repartition(tasks).mapInArrow(from_ranges, _BLOCKS)
     else:
         found = files.select("path", "content").mapInArrow(from_values, _BLOCKS)
+    found = stored(found, "token-blocks")
+    # The scan over a file's blocks sees three numbers of each, never its documents.
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.select(
-        "file", "docs", F.coalesce(F.max(F.array_max("docs.end")).over(earlier) + 1, F.lit(0)).alias("begin"), F.coalesce(F.sum(F.size("docs")).over(earlier), F.lit(0)).alias("before"),
-    ).select("file", "begin", "before", F.posexplode("docs").alias("k", "d"))
+    ends = found.select("file", "block", F.array_max("docs.end").alias("last"), F.size("docs").cast("long").alias("n"))
+    begins = ends.select("file", "block", F.coalesce(F.max("last").over(earlier) + 1, F.lit(0)).alias("begin"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    stitched = found.join(begins, ["file", "block"]).select("file", "begin", "before", F.posexplode("docs").alias("k", "d"))
     first = F.when(F.col("d.first") < 0, F.col("begin")).otherwise(F.col("d.first"))
     return stitched.select("file", (F.col("before") + F.col("k")).alias("place"), first.alias("first"), (F.col("d.end") - first).alias("n_tokens"))

@@ -201,6 +201,31 @@ def test_warc_records_refer_to_their_response(spark):
     assert lines[0] == "WARC/1.1" and "WARC-Refers-To: <urn:uuid:1>" in lines and lines[-1] == text.block
 
 
+def test_encoded_bodies_and_repeated_headers():
+    page = "<p>" + "Grüße aus Köln. " * 3000
+    packed = gzip.compress(page[:9000].encode()) + gzip.compress(page[9000:].encode())
+    chunks = b"".join(f"{len(c):X};x=y\r\n".encode() + c + b"\r\n" for c in (packed[:100], packed[100:])) + b"0\r\n\r\n"
+    head = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n"
+    _, headers, body = warc.parse_response(head + b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n" + chunks)
+    assert body == page and headers["set-cookie"] == "a=1\nb=2"
+    for packed in (zlib.compress(page.encode()), zlib.compress(page.encode())[2:-4]):
+        assert warc.parse_response(head + b"Content-Encoding: deflate\r\n\r\n" + packed)[2] == page
+    # Headers that promise an encoding which isn't there.
+    for header in (b"Transfer-Encoding: chunked", b"Content-Encoding: gzip", b"Content-Encoding: br"):
+        assert warc.parse_response(head + header + b"\r\n\r\n<p>plain")[2] == "<p>plain"
+    broken = random.Random(1).randbytes(200_000)
+    assert warc.decoded_body({"content-encoding": "gzip"}, gzip.compress(broken)[:-90_000]) in (broken[:n] for n in range(50_000, 150_000))
+
+
+def test_headers_of_the_source_record_are_kept(spark):
+    rows = spark.createDataFrame([(1, None, "http://a/", None, b"x", {"WARC-Payload-Digest": "sha1:A"}), (2, None, "http://b/", None, b"x", None)],
+                                 "k int, record_id string, target_uri string, date string, block binary, warc_headers map<string,string>")
+    records = warc.derivatives(rows, "k").collect()
+    assert len({r.record_id for r in records}) == 4
+    assert [json.loads(r.block)["source"]["headers"] for r in records if r.type == "metadata"] == [{"WARC-Payload-Digest": "sha1:A"}, {}]
+    assert warc.derivatives(rows.limit(0), "k").count() == 0
+
+
 def test_token_files_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 7)
     sizes = [3, 0, 40, 1, 6, 7, 8, 0]

@@ -135,3 +135,12 @@ def test_consecutive_sales_with_hot_parcel(spark):
     hot = sorted((r.first_date, r.second_date, r.price_change) for r in out if r.apn_normalized == "H")
     assert len(hot) == 11 and all(p == 1000 for *_, p in hot)
     assert [r for r in out if r.apn_normalized == "Q"] == []
+
+
+def test_nearest_neighbours_stay_on_their_subjects_row(spark):
+    subjects = spark.createDataFrame([("s1", 0.0, 0.0), ("s2", 0.1, 0.1)], "subject_id string, longitude double, latitude double")
+    cands = spark.createDataFrame([("s1", 0.0, 0.0, 5), ("c2", 0.3, 0.0, 6)], "cand_id string, longitude double, latitude double, price int")
+    found = nearest_neighbours(subjects, cands, k=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert sorted((r.subject_id, r["rank"], r.cand_id, r.price) for r in found.collect()) == [("s1", 1, "c2", 6), ("s2", 1, "s1", 5), ("s2", 2, "c2", 6)]

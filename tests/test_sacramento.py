@@ -51,6 +51,15 @@ def test_secured_keeps_repeats_and_all_null_values(spark):
     assert out.first().total_assessed_value is None
 
 
+def test_each_secured_cell_is_stripped_once(spark, capsys):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        sac.clean_secured_roll(secured(spark, [{"MAPB": "1"}]).filter(F.rand(1) >= 0)).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert 0 < capsys.readouterr().out.count("trim(") < 2 * len(sac.SECURED_COLUMNS)
+
+
 def test_unsecured_golden_row_ignores_unnamed_column(spark):
     df = unsecured(spark, [{
         "MAPB": "900", "PG": "1", "PCL": "1", "PSUB": "0", "PARSU": "0002", "CLASS_CODE": "20.0",

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from rollcraft.jobs import secured as secured_of
 from rollcraft.operators.contracts import HeaderError
 from rollcraft.plans import sacramento as sac
 
@@ -31,6 +32,12 @@ def test_secured_golden_row(spark):
     assert len(sac.clean_secured_roll(df).columns) - 2 == 40
 
 
+def test_filter_by_parcel_key_does_not_work_it_out_again(spark, small):
+    keyed = secured_of(spark, small).filter("apn_normalized IS NOT NULL")
+    plan = keyed._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line]
+
+
 def test_secured_header_drift(spark):
     df = secured(spark, [{}]).withColumnRenamed("NGH", "NEIGHBORHOOD")
     with pytest.raises(HeaderError, match="header drift"):

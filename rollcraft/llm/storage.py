@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from ..session import stored
 
-from ..session import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once as Parquet under `spark.checkpoint.dir` and read it from there.
-
-    It cuts the lineage, so a lost executor costs the rows it held and not the
-    work before them, and it gives the planner the table's real size.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
